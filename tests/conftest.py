@@ -45,14 +45,27 @@ def sf001() -> str:
     return data_folder("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with the project tables of ``folder`` as views."""
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
     for name in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
-    yield con
-    con.close()
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+_CONNECTIONS: dict[str, object] = {}
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def dataset(request):
+    """(folder, DuckDB connection) for the regular tables and for the small odd copy."""
+    folder = data_folder(request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck_views(folder)
+    return folder, _CONNECTIONS[folder]
 
 
 def _norm(v):

@@ -44,5 +44,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
-    compare_with_sql(job(spark, sf001), duck, sql)
+def test_job_matches_reference_sql(spark, dataset, job, sql):
+    folder, duck = dataset
+    compare_with_sql(job(spark, folder), duck, sql)

@@ -1,0 +1,114 @@
+"""Landing-zone wide file profiles and the timestamp spellings of the raw feeds."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadcurve.functions import decode_cp932, decoded_cleanly, file_lines, strip_unicode
+from loadcurve.operators.daily_files import DATE_COLUMN, START_COLUMN
+from loadcurve.operators.weather_files import parse_local_time
+from loadcurve.sources.landed import cell
+
+# Codecs tried in order when profiling a file.
+CODECS = ("utf-8", "cp932", "shift_jis")
+
+
+def file_profile(files: DataFrame) -> DataFrame:
+    """Size, lines, line endings, which encodings decode it and the shape of the first lines."""
+    raw = F.decode(F.col("content"), "ISO-8859-1")
+    lf = F.length(raw) - F.length(F.regexp_replace(raw, "\n", ""))
+    nonempty = F.length(raw) > 0
+    lines = lf + F.when(nonempty & ~raw.endswith("\n"), 1).otherwise(0)
+    eol = F.when(raw.contains("\r\n"), "CRLF").when(raw.contains("\n"), "LF").otherwise("none")
+    cp932_text = decode_cp932("content")
+    sjis_text = F.decode(F.col("content"), "Shift_JIS")
+    utf8_ok = F.is_valid_utf8("content")
+    cp932_ok = decoded_cleanly(cp932_text)
+    sjis_ok = decoded_cleanly(sjis_text)
+    first = F.when(utf8_ok, "utf-8").when(cp932_ok, "cp932").when(sjis_ok, "shift_jis")
+    text = (
+        F.when(utf8_ok, F.decode(F.col("content"), "UTF-8"))
+        .when(cp932_ok, cp932_text)
+        .when(sjis_ok, sjis_text)
+    )
+    all_lines = file_lines(text)
+
+    def fields_of(n: int) -> Column:
+        line = F.try_element_at(all_lines, F.lit(n))
+        return F.when(line.isNotNull(), F.size(F.split(line, ",", -1))).cast("int")
+
+    return files.select(
+        "path",
+        F.length("content").cast("bigint").alias("bytes"),
+        lines.cast("bigint").alias("lines"),
+        eol.alias("eol"),
+        utf8_ok.alias("utf8_ok"),
+        cp932_ok.alias("cp932_ok"),
+        sjis_ok.alias("shift_jis_ok"),
+        first.alias("first_codec"),
+        F.when(first.isNotNull(), F.slice(all_lines, 1, 3)).alias("head"),
+        fields_of(1).alias("fields_1"),
+        fields_of(2).alias("fields_2"),
+    )
+
+
+def normalize_timestamp(raw: Column) -> Column:
+    """One wall-clock timestamp for the three spellings; NULL for anything else.
+
+    Accepted: ``y/M/d H:mm`` (zero padding optional), ``yyyyMMdd H:mm`` and
+    ``yyyy-MM-ddTHH:mm``.
+    """
+    slash = F.regexp_extract(raw, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$", 0)
+    compact = F.regexp_extract(raw, r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$", 0)
+
+    def build(m: Column, pattern: str) -> Column:
+        parts = [F.regexp_extract(m, pattern, i).try_cast("int") for i in range(1, 6)]
+        return F.try_make_timestamp_ntz(*parts, F.lit(0))
+
+    return (
+        F.when(slash != "", build(slash, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$"))
+        .when(compact != "", build(compact, r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"))
+        .otherwise(parse_local_time(raw))
+    )
+
+
+def raw_timestamps(monthly: DataFrame, daily: DataFrame, weather: DataFrame) -> DataFrame:
+    """Distinct raw timestamp values of the three feeds with their normalized value.
+
+    ``monthly`` and ``daily`` are the file frames of their operators (with
+    ``header`` and, for daily, ``header_line``); ``weather`` is the weather
+    frame with ``text``-free parsed JSON in ``hourly_text``.
+    """
+
+    def joined(fields: Column, i_date: Column, i_time: Column) -> Column:
+        return F.concat_ws(" ", F.coalesce(cell(fields, i_date), F.lit("")), F.coalesce(cell(fields, i_time), F.lit("")))
+
+    m = monthly.where(F.col("decodes")).select(
+        F.explode(
+            F.transform(
+                F.slice("cells", 3, F.greatest(F.size("cells") - 2, F.lit(0))),
+                lambda f: joined(
+                    f,
+                    F.coalesce(F.array_position("header", "DATE").cast("int"), F.lit(0)),
+                    F.coalesce(F.array_position("header", "TIME").cast("int"), F.lit(0)),
+                ),
+            )
+        ).alias("raw")
+    )
+    d = daily.where(F.col("decodes") & F.col("header_line").isNotNull()).select(
+        F.explode(
+            F.transform(
+                F.slice("cells", F.col("header_line") + 1, F.greatest(F.size("cells") - F.col("header_line"), F.lit(0))),
+                lambda f: joined(
+                    f,
+                    F.coalesce(F.array_position("header", DATE_COLUMN).cast("int"), F.lit(0)),
+                    F.coalesce(F.array_position("header", START_COLUMN).cast("int"), F.lit(0)),
+                ),
+            )
+        ).alias("raw")
+    )
+    times = F.from_json(F.get_json_object("hourly_text", "$.time"), "array<string>")
+    w = weather.where(F.col("is_object")).select(F.explode(times).alias("raw"))
+    values = m.unionByName(d).unionByName(w).where(F.col("raw").isNotNull() & (strip_unicode("raw") != ""))
+    return values.distinct().select("raw", normalize_timestamp(F.col("raw")).alias("ts"))

@@ -190,7 +190,7 @@ def with_verdict(frame: DataFrame) -> DataFrame:
     n_data = F.size(data)
     n_ts = F.size(F.array_distinct(F.transform(data, lambda x: x["ts"])))
     n_dates = F.size(F.array_distinct(F.transform(data, lambda x: F.to_date(x["ts"]))))
-    empty_or_bad = (F.col("length") == 0) | (F.length("content") == 0) | ~F.col("decodes")
+    empty_or_bad = (F.col("content_bytes") == 0) | ~F.col("decodes")
     status = (
         F.when(empty_or_bad, "halt")
         .when(F.col("header_line").isNull(), "halt")

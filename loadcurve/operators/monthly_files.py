@@ -91,7 +91,7 @@ def monthly_frame(files: DataFrame, extra: dict[str, str] | None = None) -> Data
     bad = F.filter("lines_out", lambda x: x["ts"].isNull())
     has_header = F.col("header").isNotNull()
     reason = (
-        F.when((F.length("content") == 0) | ~F.col("decodes"), "encoding")
+        F.when((F.col("content_bytes") == 0) | ~F.col("decodes"), "encoding")
         .when(~has_header | (F.size("missing") > 0), "missing_column")
         .when(F.size(bad) > 0, "date_time")
     )

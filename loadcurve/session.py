@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app: str = "loadcurve", **conf: str)
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -67,3 +68,14 @@ def checkpoint_base(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where one parsed batch feeds several branches of a plan: the
+    parsing runs once, and the lineage is cut so a lost executor recomputes
+    from the checkpoint rather than from the raw files.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -41,7 +41,11 @@ def settle(df: DataFrame) -> DataFrame:
 
 def with_cp932_cells(files: DataFrame) -> DataFrame:
     """Add ``area_id``, ``text``, ``decodes`` (clean CP932), ``lines`` and stripped ``cells``."""
-    f = settle(files.withColumn("area_id", area_from_path("path")).withColumn("text", decode_cp932("content")))
+    f = settle(
+        files.withColumn("area_id", area_from_path("path"))
+        .withColumn("content_bytes", F.length("content"))
+        .withColumn("text", decode_cp932("content"))
+    )
     f = settle(f.withColumn("decodes", decoded_cleanly("text")).withColumn("lines", file_lines("text")))
     return settle(f.withColumn("cells", F.transform("lines", strip_fields)))
 

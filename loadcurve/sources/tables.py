@@ -50,7 +50,22 @@ def landed_files(spark: SparkSession, folder: str, feed: str | None = None) -> D
     Each row is one raw file: ``path, feed, modified_at, length, content``.
     """
     files = read_table(spark, folder, "landed_files")
-    return files if feed is None else files.where(F.col("feed") == feed)
+    files = files if feed is None else files.where(F.col("feed") == feed)
+    return spread_files(files)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster when the scan yields fewer partitions than cores.
+
+    Parsing a file costs far more than moving it, and a table of files stored
+    in few row groups would otherwise be parsed by few tasks. A landing zone
+    of many files already scans into many splits and is left as it is.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "path")
 
 
 def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:

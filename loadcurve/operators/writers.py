@@ -36,3 +36,24 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, mode: str = "overwrite
     spark = df.sparkSession
     back = spark.read.option("basePath", path).parquet(path)
     return back.select(*columns)
+
+
+def write_touched_months(final: DataFrame, path: str, touched_months: DataFrame, ts_col: str = "ts") -> None:
+    """Rewrite only the month partitions of a table that a load touched.
+
+    ``final`` is the table after the load; ``touched_months`` holds a ``month``
+    column (``yyyy-MM``) naming the partitions to replace. Dynamic partition
+    overwrite leaves every other month untouched. A touched month left
+    without rows keeps its old files, so loads that can empty a month must
+    also write an empty marker or delete that folder themselves.
+    """
+    rows = final.withColumn(MONTH_COLUMN, month_key(ts_col)).join(
+        touched_months.select(MONTH_COLUMN).distinct(), MONTH_COLUMN, "left_semi"
+    )
+    (
+        rows.repartition(MONTH_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH_COLUMN)
+        .parquet(path)
+    )

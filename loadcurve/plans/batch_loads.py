@@ -1,7 +1,8 @@
 """Jobs applying the incoming demand batches to the stored demand table.
 
-Each returns the final table as a lazy DataFrame. ``write_touched`` (in
-``operators.tables``) persists only the month partitions a load touched.
+Each returns the final table as a lazy DataFrame;
+``operators.writers.write_touched_months`` persists only the month partitions
+a load touched.
 """
 
 from __future__ import annotations

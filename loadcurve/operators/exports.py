@@ -31,10 +31,14 @@ def day_documents(resolved: DataFrame, keys: Sequence[str] = ("area_id",)) -> Da
 
 
 def write_day_documents(docs: DataFrame, path: str, keys: Sequence[str] = ("area_id",)) -> None:
-    """Write each document as one text file under ``path/<key>=<v>/day=<d>/``."""
+    """Write each document as one text file under ``path/<key>=<v>/day=<d>/``.
+
+    The documents come out of an aggregation on (keys, day), so each one is
+    produced by exactly one task and lands in its own folder without another
+    shuffle.
+    """
     (
-        docs.repartition(*keys, "day")
-        .select(*keys, "day", "doc")
+        docs.select(*keys, "day", "doc")
         .write.mode("overwrite")
         .partitionBy(*keys, "day")
         .text(path)

@@ -21,14 +21,15 @@ def month_key(ts_col: str) -> F.Column:
 def write_by_month(df: DataFrame, path: str, ts_col: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` partitioned by the month of ``ts_col`` and return the table read back.
 
-    Rows are clustered by month before the write so each task writes few
-    files; the read-back drops the partition column so the schema is the
+    Each task sorts its own rows by month and writes one file per month it
+    holds; no shuffle is added, so a month of every area never lands on one
+    task. The read-back drops the partition column so the schema is the
     input's.
     """
     columns = df.columns
     (
         df.withColumn(MONTH_COLUMN, month_key(ts_col))
-        .repartition(MONTH_COLUMN)
+        .sortWithinPartitions(MONTH_COLUMN)
         .write.mode(mode)
         .partitionBy(MONTH_COLUMN)
         .parquet(path)
@@ -51,7 +52,7 @@ def write_touched_months(final: DataFrame, path: str, touched_months: DataFrame,
         touched_months.select(MONTH_COLUMN).distinct(), MONTH_COLUMN, "left_semi"
     )
     (
-        rows.repartition(MONTH_COLUMN)
+        rows.sortWithinPartitions(MONTH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COLUMN)

@@ -61,7 +61,7 @@ def initialize_table(demand: DataFrame, table_path: str) -> None:
         demand.distinct()
         .select(*DEMAND_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in zip(PROVENANCE, ("timestamp_ntz", "string"))])
         .withColumn(MONTH_COLUMN, month_key("ts"))
-        .repartition(MONTH_COLUMN)
+        .sortWithinPartitions(MONTH_COLUMN)
         .write.mode("overwrite")
         .partitionBy(MONTH_COLUMN)
         .parquet(table_path)
@@ -112,7 +112,7 @@ def apply_micro_batch(batch: DataFrame, epoch_id: int, table_path: str, log_path
     updated = materialize(upsert_landed(current, rows))
     (
         updated.withColumn(MONTH_COLUMN, month_key("ts"))
-        .repartition(MONTH_COLUMN)
+        .sortWithinPartitions(MONTH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COLUMN)

@@ -1,8 +1,8 @@
 """Applying incoming demand batches to the stored demand table.
 
-The reference behaviour is a sequence of transactions in landing order. Its
-end state is computed here in one declarative pass per track, because the two
-tracks never touch each other's rows:
+Applying batches means a sequence of writes in landing order. Its end state
+is computed here in one declarative pass per track, because the two tracks
+never touch each other's rows:
 
 * a monthly batch replaces its whole (area, month) scope, so the scope ends
   up holding exactly the rows of the latest accepted batch that covered it;

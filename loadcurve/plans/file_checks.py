@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.operators import daily_files, file_survey, monthly_files, weather_files
+from loadcurve.operators import daily_files, landing_profile, monthly_files, weather_files
 from loadcurve.sources.landed import area_from_path, period_from_path
 from loadcurve.sources.tables import landed_files
 
@@ -110,12 +110,12 @@ def weather_json_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Size, lines, endings, decodable encodings and first lines of every landed file."""
-    return file_survey.file_profile(landed_files(spark, folder))
+    return landing_profile.file_profile(landed_files(spark, folder))
 
 
 def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw timestamp spelling of the three feeds with its wall-clock value."""
-    return file_survey.raw_timestamps(monthly_frame(spark, folder), daily_frame(spark, folder), weather_frame(spark, folder))
+    return landing_profile.raw_timestamps(monthly_frame(spark, folder), daily_frame(spark, folder), weather_frame(spark, folder))
 
 
 def missing_day_classify(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,3 +194,8 @@ def filtered_csv_export(
     rows = registry.rows_above(csv_permissive_scan(spark, folder), threshold)
     registry.write_headerless_csv(rows, out or work_dir(spark, "filtered_csv_export"))
     return rows
+
+
+def registry_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and skipped lines per plant registry file."""
+    return registry.line_counts(csv_permissive_scan(spark, folder))

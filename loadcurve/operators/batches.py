@@ -44,11 +44,16 @@ def scope_start(grain: str) -> Column:
 
 
 def multi_scope_batches(batches: DataFrame, grain: str) -> DataFrame:
-    """Batch ids whose rows fall in more than one scope (month or day)."""
+    """Batch ids whose rows fall in more than one scope (month or day).
+
+    Comparing the first and last scope of a batch answers this with a plain
+    hash aggregate, without the row expansion of a distinct count.
+    """
+    scope = scope_start(grain)
     return (
         batches.groupBy("batch_id")
-        .agg(F.countDistinct(scope_start(grain)).alias("_n"))
-        .where(F.col("_n") > 1)
+        .agg(F.min(scope).alias("_first"), F.max(scope).alias("_last"))
+        .where(F.col("_first") != F.col("_last"))
         .select("batch_id")
     )
 
@@ -150,17 +155,20 @@ def batch_log_refusals(batches: DataFrame) -> DataFrame:
     """Per batch of the log: NULL reason when accepted, else the first rule it breaks."""
     rules = batch_log_rules()
     aggs = [F.max(F.coalesce(test, F.lit(False))).alias(name) for name, test in rules.items()]
+    monthly_month = F.when(F.col("source") == "monthly", month_start("ts"))
     agg = batches.groupBy("batch_id").agg(
-        F.countDistinct("source").alias("_sources"),
-        F.countDistinct(F.when(F.col("source") == "monthly", month_start("ts"))).alias("_months"),
+        F.min("source").alias("_src_lo"),
+        F.max("source").alias("_src_hi"),
+        F.min(monthly_month).alias("_m_lo"),
+        F.max(monthly_month).alias("_m_hi"),
         *aggs,
     )
     reason = (
         F.when(F.col("unknown_source"), "unknown_source")
-        .when(F.col("_sources") > 1, "mixed_source")
+        .when(F.col("_src_lo") != F.col("_src_hi"), "mixed_source")
         .when(F.col("demand_null"), "demand_null")
         .when(F.col("negative_measure"), "negative_measure")
-        .when(F.col("_months") > 1, "multi_month")
+        .when(F.col("_m_lo") != F.col("_m_hi"), "multi_month")
         .when(F.col("missing_parts"), "missing_parts")
     )
     return agg.select("batch_id", reason.alias("reason"))

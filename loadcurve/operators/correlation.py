@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions import floor_hour, hour_of_day, minute_of
+from loadcurve.functions import hour_of_day, minute_of
 from loadcurve.operators.pairing import hour_floor_join, hourly_means
 
 # Grain labels of the pooled results.
@@ -174,7 +174,6 @@ __all__ = [
     "corr_pooled_native",
     "corr_pooled_on_hour",
     "correlation_sign_check",
-    "floor_hour",
     "hourly_mean_pairs",
     "native_pairs",
     "pearson",

@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 400_000
 
 
 @dataclass

@@ -40,7 +40,7 @@ class ChunkEncoder:
     ``max_words`` and ``max_chunks`` bound the memory; a full store is emptied.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000, max_chunks: int = 20_000, mean_words: int = 128):
+    def __init__(self, path: str, max_words: int = 400_000, max_chunks: int = 10_000, mean_words: int = 128):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -123,7 +123,7 @@ def _encoder(tokenizer: str) -> ChunkEncoder:
     return ChunkEncoder(tokenizer)
 
 
-def encode_texts(documents: DataFrame, tokenizer: str, batch_chars: int = 4_000_000) -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer: str, batch_chars: int = 2_000_000) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` for every row of ``documents`` (``doc_id, text``).
 
     ``tokenizer`` is a tokenizer file that every executor can read. ``ids`` holds

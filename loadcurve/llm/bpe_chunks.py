@@ -37,7 +37,8 @@ def cuts(text: bytes, mean_words: int = 128) -> list[int]:
 class ChunkEncoder:
     """Encodes like the tokenizer file at ``path``, keeping what it has encoded.
 
-    ``max_words`` and ``max_chunks`` bound the memory; a full store is emptied.
+    ``max_words`` and ``max_chunks`` bound the memory: a full store of chunks is
+    emptied, and a full store of words keeps those of the texts at hand.
     """
 
     def __init__(self, path: str, max_words: int = 400_000, max_chunks: int = 10_000, mean_words: int = 128):
@@ -71,9 +72,11 @@ class ChunkEncoder:
         """Encode the words of ``texts`` that aren't known yet, in one call."""
         if not self.splits_at_space:
             return
+        needed = set().union(*map(bytes.split, texts))
         if len(self.words) > self.max_words:
-            self.words.clear()
-        new = list({w for t in texts for w in t.split()} - self.words.keys())
+            # The words in use now are mostly the common ones.
+            self.words = {w: self.words[w] for w in needed & self.words.keys()}
+        new = list(needed - self.words.keys())
         self.words.update(zip(new, self._encode(new)))
 
     def _chunk(self, chunk: bytes) -> bytes:

@@ -2,7 +2,7 @@
 
 r is the population covariance over the product of the population standard
 deviations, computed from one-pass moments (partial aggregation applies); it
-is NULL when either deviation is zero. Every result carries its pair count n.
+is NULL when either side is constant. Every result carries its pair count n.
 """
 
 from __future__ import annotations
@@ -22,13 +22,17 @@ GRAIN_HOURLY_MEAN = "hourly_mean"
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
-    """Pearson r as an aggregate; NULL when a deviation is 0 or there are no pairs."""
+    """Pearson r as an aggregate over complete pairs; NULL when a side is constant or there are no pairs.
+
+    Constancy is tested on the values: merged partial moments of a constant
+    column leave a deviation just above zero.
+    """
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
-    sx, sy = F.stddev_pop(xc), F.stddev_pop(yc)
-    return F.when((sx == 0) | (sy == 0), F.lit(None).cast("double")).otherwise(
-        F.try_divide(F.covar_pop(xc, yc), sx * sy)
-    )
+    paired = xc.isNotNull() & yc.isNotNull()
+    constant = [F.min(F.when(paired, c)) == F.max(F.when(paired, c)) for c in (xc, yc)]
+    spread = F.stddev_pop(F.when(paired, xc)) * F.stddev_pop(F.when(paired, yc))
+    return F.when(~(constant[0] | constant[1]), F.try_divide(F.covar_pop(xc, yc), spread))
 
 
 def native_pairs(resolved: DataFrame, weather: DataFrame, keys: Sequence[str] = ("area_id",)) -> DataFrame:

@@ -59,16 +59,16 @@ def normalize_timestamp(raw: Column) -> Column:
     Accepted: ``y/M/d H:mm`` (zero padding optional), ``yyyyMMdd H:mm`` and
     ``yyyy-MM-ddTHH:mm``.
     """
-    slash = F.regexp_extract(raw, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$", 0)
-    compact = F.regexp_extract(raw, r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$", 0)
+    slash = F.regexp_extract(raw, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})\z", 0)
+    compact = F.regexp_extract(raw, r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z", 0)
 
     def build(m: Column, pattern: str) -> Column:
         parts = [F.regexp_extract(m, pattern, i).try_cast("int") for i in range(1, 6)]
         return F.try_make_timestamp_ntz(*parts, F.lit(0))
 
     return (
-        F.when(slash != "", build(slash, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$"))
-        .when(compact != "", build(compact, r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"))
+        F.when(slash != "", build(slash, r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})\z"))
+        .when(compact != "", build(compact, r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"))
         .otherwise(parse_local_time(raw))
     )
 
@@ -78,7 +78,7 @@ def raw_timestamps(monthly: DataFrame, daily: DataFrame, weather: DataFrame) ->
 
     ``monthly`` and ``daily`` are the file frames of their operators (with
     ``header`` and, for daily, ``header_line``); ``weather`` is the weather
-    frame with ``text``-free parsed JSON in ``hourly_text``.
+    frame with the parsed JSON in ``document``.
     """
 
     def joined(fields: Column, i_date: Column, i_time: Column) -> Column:
@@ -108,7 +108,8 @@ def raw_timestamps(monthly: DataFrame, daily: DataFrame, weather: DataFrame) ->
             )
         ).alias("raw")
     )
-    times = F.from_json(F.get_json_object("hourly_text", "$.time"), "array<string>")
-    w = weather.where(F.col("is_object")).select(F.explode(times).alias("raw"))
+    times = F.try_variant_get("document", "$.hourly.time", "array<variant>")
+    w = weather.select(F.explode(times).alias("time"))
+    w = w.where(F.schema_of_variant("time") == "STRING").select(F.variant_get("time", "$", "string").alias("raw"))
     values = m.unionByName(d).unionByName(w).where(F.col("raw").isNotNull() & (strip_unicode("raw") != ""))
     return values.distinct().select("raw", normalize_timestamp(F.col("raw")).alias("ts"))

@@ -22,7 +22,7 @@ def registry_lines(files: DataFrame) -> DataFrame:
         F.posexplode(file_lines(F.decode(F.col("content"), "UTF-8"))).alias("_pos", "_line"),
     ).where((F.col("_pos") >= 1) & (F.length("_line") > 0))
     fields = split_fields("_line")
-    cap_text = strip_unicode(F.element_at(fields, 3))
+    cap_text = strip_unicode(F.try_element_at(fields, F.lit(3)))
     cap = integer_text(cap_text)
     three = F.size(fields) == REGISTRY_FIELDS
     valid = three & cap.isNotNull()
@@ -31,18 +31,19 @@ def registry_lines(files: DataFrame) -> DataFrame:
         (F.col("_pos") + 1).cast("bigint").alias("line_no"),
         valid.alias("valid"),
         F.when(~three, "fields").when(cap.isNull(), "capacity").alias("reason"),
-        F.when(valid, F.element_at(fields, 1)).alias("name"),
-        F.when(valid, F.element_at(fields, 2)).alias("type"),
+        F.when(valid, F.try_element_at(fields, F.lit(1))).alias("name"),
+        F.when(valid, F.try_element_at(fields, F.lit(2))).alias("type"),
         F.when(valid, cap).alias("capacity"),
     )
 
 
-def line_counts(scan: DataFrame) -> DataFrame:
-    """Valid and skipped line counts per file."""
-    return scan.groupBy("path").agg(
+def line_counts(files: DataFrame) -> DataFrame:
+    """Valid and skipped line counts of every file; both are 0 for one without data lines."""
+    counts = registry_lines(files).groupBy("path").agg(
         F.count_if(F.col("valid")).alias("valid_lines"),
         F.count_if(~F.col("valid")).alias("skipped_lines"),
     )
+    return files.select("path").join(counts, "path", "left").na.fill(0, ["valid_lines", "skipped_lines"])
 
 
 def capacity_by_type(scan: DataFrame) -> DataFrame:
@@ -62,12 +63,9 @@ def rows_above(scan: DataFrame, threshold: int = 500) -> DataFrame:
 
 
 def write_headerless_csv(rows: DataFrame, path: str) -> None:
-    """Write ``name,type,capacity`` lines without a header, in (path, line_no) order."""
-    (
-        rows.orderBy("path", "line_no")
-        .select("name", "type", "capacity")
-        .write.mode("overwrite")
-        .option("header", "false")
-        .option("quoteAll", "false")
-        .csv(path)
-    )
+    """Write ``name,type,capacity`` lines without a header, in (path, line_no) order.
+
+    Names and types are written exactly as read; they cannot hold a comma.
+    """
+    line = F.concat_ws(",", "name", "type", F.col("capacity").cast("string"))
+    rows.orderBy("path", "line_no").select(line.alias("value")).write.mode("overwrite").text(path)

@@ -20,10 +20,19 @@ SERIES = {
     "precipitation": "precipitation_mm",
     "snowfall": "snowfall_cm",
 }
-_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
-_HOURLY_SCHEMA = "struct<" + ",".join(
-    f"{name}:array<{'string' if name == 'time' else 'double'}>" for name in SERIES
-) + ">"
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+
+
+def _strict_json(text: Column) -> Column:
+    """A variant of the text if it is one JSON value and nothing else, else NULL.
+
+    The parser stops after the first value, so text that follows it is found by
+    parsing the text as the only element of an array and as the only field of an object.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1
+    field = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(single & field.isNotNull(), F.try_parse_json(text))
 
 
 def parse_local_time(text: Column) -> Column:
@@ -44,11 +53,12 @@ def weather_frame(files: DataFrame) -> DataFrame:
     """One row per weather file with its structure check and parsed arrays."""
     text = F.when(F.is_valid_utf8("content"), F.decode(F.col("content"), "UTF-8"))
     f = settle(files.withColumn("area_id", area_from_path("path")).withColumn("text", text))
-    f = settle(f.withColumn("is_object", F.json_object_keys("text").isNotNull()))
-    hourly = F.get_json_object("text", "$.hourly")
-    f = settle(f.withColumn("hourly_text", F.when(F.col("is_object"), hourly)))
-    f = f.withColumn("has_hourly", F.coalesce(F.json_object_keys("hourly_text").isNotNull(), F.lit(False)))
-    lengths = {name: F.json_array_length(F.get_json_object("hourly_text", f"$.{name}")) for name in SERIES}
+    f = settle(f.withColumn("document", _strict_json(F.col("text"))))
+    part = lambda where, kind: F.try_variant_get("document", where, kind)
+    f = f.withColumn("is_object", part("$", "map<string,variant>").isNotNull())
+    f = f.withColumn("has_hourly", part("$.hourly", "map<string,variant>").isNotNull())
+    lengths = {name: F.expr(f"size(try_variant_get(document, '$.hourly.{name}', 'array<variant>'))") for name in SERIES}
+    lengths = {name: F.when(n >= 0, n) for name, n in lengths.items()}
     missing = F.array_compact(
         F.array(*[F.when(lengths[name].isNull(), F.lit(name)) for name in sorted(SERIES)])
     )
@@ -70,7 +80,8 @@ def weather_frame(files: DataFrame) -> DataFrame:
         .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("halt"))
         .withColumn("n_hours", F.when(F.col("reason").isNull(), F.try_element_at("_sizes", F.lit(1))).cast("bigint"))
     )
-    arrays = F.from_json("hourly_text", _HOURLY_SCHEMA)
+    # A cell of another type becomes NULL; the rest of its file stays.
+    arrays = F.struct(*[part(f"$.hourly.{name}", f"array<{'string' if name == 'time' else 'double'}>").alias(name) for name in SERIES])
     f = settle(settle(f).withColumn("arrays", F.when(F.col("status") == "ok", arrays)))
     f = settle(f.withColumn("_times", F.transform(F.col("arrays")["time"], parse_local_time)))
     f = f.withColumn("times_ok", F.forall("_times", lambda t: t.isNotNull()))

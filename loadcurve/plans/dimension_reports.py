@@ -198,4 +198,4 @@ def filtered_csv_export(
 
 def registry_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and skipped lines per plant registry file."""
-    return registry.line_counts(csv_permissive_scan(spark, folder))
+    return registry.line_counts(landed_files(spark, folder, "registry"))

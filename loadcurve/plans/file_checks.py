@@ -128,7 +128,7 @@ def missing_day_classify(spark: SparkSession, folder: str) -> DataFrame:
 
     files = landed_files(spark, folder, "daily").select(
         area_from_path("path").alias("area_id"),
-        F.to_date(period_from_path("actuals_", 8), "yyyyMMdd").alias("day"),
+        F.try_to_date(period_from_path("actuals_", 8), "yyyyMMdd").alias("day"),
         "length",
     )
     bounds = files.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
@@ -158,7 +158,9 @@ def latest_capture_replay(spark: SparkSession, folder: str) -> DataFrame:
     d = daily_files.with_verdict(daily_frame(spark, folder))
     banner = F.try_element_at("cells", F.lit(2))
     stamp = F.when(
-        F.col("decodes") & (F.size(banner) >= 2),
+        F.col("decodes")
+        & F.try_element_at(banner, F.lit(1)).rlike(r"^[0-9]{8}\z")
+        & F.try_element_at(banner, F.lit(2)).rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"),
         F.concat_ws(" ", F.try_element_at(banner, F.lit(1)), F.try_element_at(banner, F.lit(2))),
     )
     data_rows = F.size(F.filter("body", lambda x: x["kind"] == "data"))

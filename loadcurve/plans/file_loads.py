@@ -34,7 +34,7 @@ def daily_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(file_checks.weather_frame(spark, folder).drop("content", "hourly_text"))
+    return materialize(file_checks.weather_frame(spark, folder).drop("content", "document"))
 
 
 def monthly_archive_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,17 +55,14 @@ def landed_files(spark: SparkSession, folder: str, feed: str | None = None) -> D
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster when the scan yields fewer partitions than cores.
+    """Spread file rows over the cluster by path.
 
     Parsing a file costs far more than moving it, and a table of files stored
-    in few row groups would otherwise be parsed by few tasks. A landing zone
-    of many files already scans into many splits and is left as it is.
+    in few row groups would otherwise be parsed by few tasks. The number of
+    partitions is the session's number of shuffle partitions.
     """
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "path")
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(partitions, "path")
 
 
 def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ import json
 
 import pytest
 
-from loadcurve.operators import daily_files, file_loads, monthly_files, weather_files
+from loadcurve.operators import daily_files, file_loads, monthly_files, registry, weather_files
+from loadcurve.operators.correlation import pearson
 from loadcurve.operators.precedence import resolve_sources
 from loadcurve.operators.profiles import daily_peak_times
 from loadcurve.session import prepare
@@ -21,9 +22,9 @@ T0 = dt.datetime(2026, 8, 3, 1, 0)
 DAILY_HEADER = "日付,時間コマ,時間帯_自,時間帯_至,エリア総需要量(kWh),エリア総発電量(kWh),エリア風力・太陽光発電量(kWh)"
 
 
-def daily_text(header=DAILY_HEADER, banner_lines=2, periods=48, blank_demand=(), fill_last=False, demand=1193000,
-               ws="165000", out_of_range_at=None):
-    lines = ["ファイル更新日,ファイル更新時間,対象年月日", "20260802,23:42:44,20260802"][:banner_lines]
+def daily_text(header=DAILY_HEADER, banner_lines=2, periods=48, blank_demand=(), fill_last=False, demand=1500000,
+               ws="90000", out_of_range_at=None):
+    lines = ["ファイル更新日,ファイル更新時間,対象年月日", "20251108,06:10:00,20251107"][:banner_lines]
     lines += ["x"] * max(0, banner_lines - 2)
     lines.append(header)
     for k in range(1, periods + 1):
@@ -32,12 +33,12 @@ def daily_text(header=DAILY_HEADER, banner_lines=2, periods=48, blank_demand=(),
         end_h, end_m = divmod(k * 30, 60)
         end = f"{end_h}:{end_m:02d}"
         if k == 48 and not fill_last:
-            lines.append(f"20260802,{k},{start},{end},,,")
+            lines.append(f"20251107,{k},{start},{end},,,")
         elif start in blank_demand:
-            lines.append(f"20260802,{k},{start},{end},,1338500,{ws}")
+            lines.append(f"20251107,{k},{start},{end},,800000,{ws}")
         else:
             d = 9_999_000 if out_of_range_at == k else demand
-            lines.append(f"20260802,{k},{start},{end},{d},1338500,{ws}")
+            lines.append(f"20251107,{k},{start},{end},{d},800000,{ws}")
     return "\n".join(lines) + "\n"
 
 
@@ -47,7 +48,7 @@ def landed_rows(spark, files, feed):
 
 
 def daily_verdicts(spark, **cases):
-    files = [(f"actuals_20260802_{name}.csv", text.encode("cp932") if isinstance(text, str) else text)
+    files = [(f"actuals_20251107_{name}.csv", text.encode("cp932") if isinstance(text, str) else text)
              for name, text in cases.items()]
     frame = daily_files.with_verdict(daily_files.daily_frame(landed_rows(spark, files, "daily")))
     return {r["path"].rsplit("_", 1)[-1][:-4]: (r["status"], r["reason"], r["detail"]) for r in frame.collect()}
@@ -60,13 +61,13 @@ def prepared(spark):
 
 def test_daily_golden_file_gives_47_rows_in_mw(prepared):
     spark = prepared
-    files = [("actuals_20260802_c1.csv", daily_text().encode("cp932"))]
+    files = [("actuals_20251107_c1.csv", daily_text().encode("cp932"))]
     frame = daily_files.daily_frame(landed_rows(spark, files, "daily"))
     rows = daily_files.daily_demand_rows(frame).orderBy("ts").collect()
     assert len(rows) == 47
-    assert rows[0]["ts"] == dt.datetime(2026, 8, 2, 0, 0)
-    assert rows[0]["demand_mw"] == 2386.0 and rows[0]["wind_solar_mw"] == 330.0
-    assert rows[-1]["ts"] == dt.datetime(2026, 8, 2, 23, 0)
+    assert rows[0]["ts"] == dt.datetime(2025, 11, 7, 0, 0)
+    assert rows[0]["demand_mw"] == 3000.0 and rows[0]["wind_solar_mw"] == 180.0
+    assert rows[-1]["ts"] == dt.datetime(2025, 11, 7, 23, 0)
 
 
 def test_daily_one_change_verdicts(prepared):
@@ -108,7 +109,8 @@ def test_daily_one_change_verdicts(prepared):
 
 
 MONTHLY_HEADER = ["DATE", "TIME", "エリア需要", "太陽光発電実績", "風力発電実績", "合計"]
-MONTHLY_ROWS = [["2026/4/1", "0:00", "2450.5", "0", "120.3", "2570.8"], ["2026/04/01", "00:30", "2380.1", "0", "118.7", "2498.8"]]
+# Made up for the tests: round figures, wind counting up by one.
+MONTHLY_ROWS = [["2025/11/7", "5:00", "900", "0", "41", "941"], ["2025/11/07", "05:30", "910", "0", "42", "952"]]
 
 
 def monthly_text(header=MONTHLY_HEADER, rows=MONTHLY_ROWS, drop=None):
@@ -120,15 +122,15 @@ def monthly_text(header=MONTHLY_HEADER, rows=MONTHLY_ROWS, drop=None):
 
 
 def monthly_frame(spark, cases):
-    files = [(f"demand_202604_{name}.csv", text.encode("cp932")) for name, text in cases.items()]
+    files = [(f"demand_202511_{name}.csv", text.encode("cp932")) for name, text in cases.items()]
     return monthly_files.monthly_frame(landed_rows(spark, files, "monthly"))
 
 
 def test_monthly_golden_and_one_change_files(prepared):
-    cases = {"golden": monthly_text(), "dashed": monthly_text(rows=[["2026-04-01", "0:00", "1", "0", "1", "2"]]),
-             "badtime": monthly_text(rows=[["2026/4/1", "24:00", "1", "0", "1", "2"]]),
-             "blankwind": monthly_text(rows=[["2026/4/1", "0:00", "2450.5", "0", "", "2450.5"]]),
-             "twomonths": monthly_text(rows=MONTHLY_ROWS + [["2026/5/1", "0:00", "2400", "0", "100", "2500"]])}
+    cases = {"golden": monthly_text(), "dashed": monthly_text(rows=[["2025-11-07", "0:00", "1", "0", "1", "2"]]),
+             "badtime": monthly_text(rows=[["2025/11/7", "24:00", "1", "0", "1", "2"]]),
+             "blankwind": monthly_text(rows=[["2025/11/7", "5:00", "900", "0", "", "900"]]),
+             "twomonths": monthly_text(rows=MONTHLY_ROWS + [["2025/12/1", "0:00", "800", "0", "50", "850"]])}
     for col in MONTHLY_HEADER:
         cases[f"no{MONTHLY_HEADER.index(col)}"] = monthly_text(drop=col)
     frame = file_loads.monthly_load_verdicts(monthly_frame(prepared, cases))
@@ -136,8 +138,8 @@ def test_monthly_golden_and_one_change_files(prepared):
     g = got["golden"]
     assert g["accepted"] and g["dropped_lines"] == 1 and g["load_reason"] is None
     lines = g["lines_out"]
-    assert [x["ts"] for x in lines] == [dt.datetime(2026, 4, 1, 0, 0), dt.datetime(2026, 4, 1, 0, 30)]
-    assert [x["wind_solar_mw"] for x in lines] == [120.3, 118.7]
+    assert [x["ts"] for x in lines] == [dt.datetime(2025, 11, 7, 5, 0), dt.datetime(2025, 11, 7, 5, 30)]
+    assert [x["wind_solar_mw"] for x in lines] == [41.0, 42.0]
     assert got["dashed"]["reason"] == "date_time" and got["badtime"]["reason"] == "date_time"
     assert got["blankwind"]["accepted"] and got["blankwind"]["lines_out"][0]["wind_solar_mw"] is None
     assert got["blankwind"]["load_reason"] == "table_rules"
@@ -162,6 +164,12 @@ def test_weather_structure_checks(prepared):
         "empty": weather_json({k: [] for k in full}),
         "offset": weather_json({**full, "time": ["2026-05-01T00:00+09:00", "2026-05-01T01:00+09:00"]}),
         "notjson": "{not json",
+        "trailing": weather_json(full) + " x",
+        "quotes": weather_json(full).replace('"', "'"),
+        "asstring": weather_json(json.dumps(full)),
+        "textseries": weather_json({**full, "snowfall": "[1,2]"}),
+        "textcell": weather_json({**full, "temperature_2m": [1.5, "n/a"]}),
+        "newline": weather_json({**full, "time": [t + "\n" for t in times]}),
     }
     files = [(f"hourly_202605_{k}.json", v.encode("utf-8")) for k, v in cases.items()]
     frame = weather_files.weather_frame(landed_rows(prepared, files, "weather"))
@@ -173,10 +181,12 @@ def test_weather_structure_checks(prepared):
     assert got["short"] == ("halt", "length", "1,2", None)
     assert got["empty"] == ("halt", "empty", None, None)
     assert got["offset"][0] == "ok"
-    assert got["notjson"] == ("halt", "json", None, None)
+    assert got["notjson"] == got["trailing"] == got["quotes"] == ("halt", "json", None, None)
+    assert got["asstring"] == ("halt", "no_hourly", None, None)
+    assert got["textseries"] == ("halt", "missing_series", "snowfall", None)
     rows = weather_files.weather_rows(frame).collect()
-    assert {r["path"].rsplit("_", 1)[-1] for r in rows} == {"ok.json"}
-    assert [r["temperature_c"] for r in sorted(rows, key=lambda r: r["idx"])] == [1.5, None]
+    assert {r["path"].rsplit("_", 1)[-1] for r in rows} == {"ok.json", "textcell.json"}
+    assert [r["temperature_c"] for r in sorted(rows, key=lambda r: r["idx"])] == [1.5, 1.5, None, None]
 
 
 DEMAND = "area_id bigint, ts timestamp_ntz, source string, demand_mw double, solar_mw double, wind_mw double, wind_solar_mw double, supply_total_mw double"
@@ -207,3 +217,22 @@ def test_daily_peak_keeps_ties(prepared):
     peaks = daily_peak_times(resolve_sources(prepared.createDataFrame(rows, DEMAND))).orderBy("peak_time").collect()
     assert len(peaks) == 16 and {p["peak_mw"] for p in peaks} == {3002.0}
     assert peaks[0]["peak_time"] == "01:00" and peaks[0]["dow"] == 3
+
+
+def test_correlation_of_a_constant_side_is_null(prepared):
+    """Partial moments of a constant column merge to a deviation just above 0; r must still be NULL."""
+    rows = [(k % 24, 21.3, 900.0 + 7 * k, 700.1) for k in range(20)]
+    pairs = prepared.createDataFrame(rows, "hour int, temperature_c double, demand_mw double, flat double").repartition(4)
+    got = pairs.agg(pearson("temperature_c", "demand_mw"), pearson("demand_mw", "flat"), pearson("demand_mw", "demand_mw")).first()
+    assert got[0] is None and got[1] is None and abs(got[2] - 1) < 1e-9
+
+
+def test_registry_files_without_data_lines_are_counted(prepared, tmp_path):
+    header = "name,type,capacity\n"
+    files = [("a.csv", header.encode()), ("b.csv", (header + ' Alpha ,"solar",600\n,wind,700\nshort\n').encode())]
+    landed = landed_rows(prepared, files, "registry")
+    counts = {r["path"][-5:]: (r["valid_lines"], r["skipped_lines"]) for r in registry.line_counts(landed).collect()}
+    assert counts == {"a.csv": (0, 0), "b.csv": (2, 1)}
+    registry.write_headerless_csv(registry.rows_above(registry.registry_lines(landed)), str(tmp_path / "out"))
+    lines = [r.value for r in prepared.read.text(str(tmp_path / "out")).collect()]
+    assert lines == [' Alpha ,"solar",600', ",wind,700"]

@@ -75,7 +75,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots
     size = rows.agg(F.max(F.size("vector")).alias("width"), F.max(norm).alias("square")).first()
     width, longest = size.width or 0, size.square or 0.0
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
-    centres = np.array([r.vector + [0] * (width - len(r.vector)) for r in chosen], float).reshape(-1, width)
+    centres = np.array([r.vector + [0] * (width - len(r.vector)) for r in chosen], float).reshape(len(chosen), width)
 
     def lifted(points: np.ndarray) -> np.ndarray:
         """The coordinate that gives every vector the greatest length."""

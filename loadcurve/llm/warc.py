@@ -8,6 +8,7 @@ written and read through Spark's own sources, so any file system works.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -40,14 +41,17 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return headers.join(originals, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, records_per_file: int = 5000) -> None:
+def write_archives(
+    pages: DataFrame, path: str, min_bytes: int = 0, records_per_file: int = 5000, compression: str = "gzip"
+) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) to new archives under ``path``.
 
     Each record holds an HTTP response whose payload is the html in UTF-8 (NULL:
     empty); a revisit record holds the response's headers only. Control
     characters are dropped from a URL, and a NULL URL is written empty. Repeated
     rows are written again. A row without ``page_id`` is a response without a
-    number. ``records_per_file`` bounds an archive, since readers take one whole.
+    number. ``records_per_file`` bounds an archive, since readers take one whole. An archive is compressed as one stream; tools that
+    seek single records need ``compression="none"``.
     """
     payload = F.coalesce("html", F.lit(""))
     wide = pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload.cast("binary")).alias("digest"))
@@ -80,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, records_per_
     )
     wide.select(record.alias("value")).write.option("lineSep", RECORD_END).option(
         "maxRecordsPerFile", records_per_file
-    ).text(path)
+    ).option("compression", compression).text(path)
 
 
 def _fields(head: bytes) -> dict[bytes, bytes]:
@@ -144,7 +148,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["content"]:
-                found = list(rows(archive.as_py()))
+                content = archive.as_py()
+                found = list(rows(gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content))
                 for i in range(0, len(found), 1000):
                     columns = zip(*found[i : i + 1000], strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)

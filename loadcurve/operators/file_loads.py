@@ -118,15 +118,26 @@ def weather_json_load(target: DataFrame, frame: DataFrame) -> DataFrame:
     return kept_target.select(*WEATHER_COLUMNS).unionByName(kept_rows)
 
 
-def replace_span(target: DataFrame, frame: DataFrame) -> DataFrame:
-    """Replace each area's weather over the inclusive span of its newest valid file."""
+def days_of_spans(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """Each span once for every ``_day`` it touches, so that rows meet it on (area, day)."""
+    return spans.withColumn("_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+
+
+def newest_weather_files(frame: DataFrame) -> DataFrame:
+    """The rows of each area's newest valid file."""
     rows = loadable_weather_rows(frame)
     newest = rows.groupBy("area_id").agg(F.max(F.struct("modified_at", "path")).alias("_w"))
-    batch = rows.join(newest.select("area_id", F.col("_w.path").alias("path")), ["area_id", "path"], "left_semi")
+    return rows.join(newest.select("area_id", F.col("_w.path").alias("path")), ["area_id", "path"], "left_semi")
+
+
+def replace_span(target: DataFrame, frame: DataFrame) -> DataFrame:
+    """Replace each area's weather over the inclusive span of its newest valid file."""
+    batch = newest_weather_files(frame)
     span = batch.groupBy("area_id").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-    tgt = target.distinct().join(span, "area_id", "left")
-    outside = F.col("_lo").isNull() | (F.col("ts") < F.col("_lo")) | (F.col("ts") > F.col("_hi"))
-    return tgt.where(outside).select(*WEATHER_COLUMNS).unionByName(batch.select(*WEATHER_COLUMNS))
+    t, d = target.distinct().alias("t"), days_of_spans(span, "_lo", "_hi").alias("d")
+    inside = (F.col("t.area_id") == F.col("d.area_id")) & (F.to_date("t.ts") == F.col("d._day"))
+    kept = t.join(d, inside & F.col("t.ts").between(F.col("d._lo"), F.col("d._hi")), "left_anti")
+    return kept.select(*WEATHER_COLUMNS).unionByName(batch.select(*WEATHER_COLUMNS))
 
 
 def weather_load_counts(target: DataFrame, frame: DataFrame) -> DataFrame:

@@ -205,10 +205,3 @@ def backfill_derived_column(spark: SparkSession, folder: str, out: str | None =
     target = out or work_dir(spark, "backfill_derived_column")
     quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
     return write_by_month(kept.select(*DEMAND_COLUMNS), f"{target}/table", "ts")
-
-
-def backfill_counts(table: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Rows kept and quarantined by a rebuild, one row per outcome."""
-    kept = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("kept").alias("outcome"), "rows")
-    held = quarantine.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("quarantined").alias("outcome"), "rows")
-    return kept.unionByName(held)

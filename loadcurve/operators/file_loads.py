@@ -81,6 +81,17 @@ def daily_capture_upsert(target: DataFrame, frame: DataFrame) -> DataFrame:
     return B.upsert_rows(target, incoming)
 
 
+def weather_load_verdicts(frame: DataFrame) -> DataFrame:
+    """Add ``load_reason`` (NULL when the file may be loaded) to the weather file frame."""
+    reason = (
+        F.when(F.col("status") != "ok", F.col("reason"))
+        .when(~F.col("times_ok"), "time")
+        .when(~F.col("times_unique"), "repeated_time")
+        .when(~F.col("humidity_ok"), "humidity")
+    )
+    return frame.withColumn("load_reason", reason)
+
+
 def loadable_weather_rows(frame: DataFrame) -> DataFrame:
     return weather_rows(frame.where(valid_for_load(frame)))
 

@@ -63,7 +63,11 @@ def monthly_archive_load(target: DataFrame, frame: DataFrame) -> tuple[DataFrame
 
 def daily_capture_upsert(target: DataFrame, frame: DataFrame) -> DataFrame:
     """Final demand table after upserting the rows of every accepted daily capture."""
-    rows = daily_demand_rows(frame)
+    return upsert_captures(target, daily_demand_rows(frame))
+
+
+def upsert_captures(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Upsert rows of accepted daily captures; the latest-landed row of each period wins."""
     incoming = rows.select(
         "area_id",
         "ts",

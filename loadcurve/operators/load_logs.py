@@ -89,16 +89,24 @@ def batch_apply_log(demand: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def capture_log(demand: DataFrame, frame: DataFrame) -> DataFrame:
-    """One row per daily capture: its verdict, and the rows it inserted and replaced."""
-    counts = upsert_log(demand, daily_demand_rows(frame), "path", ("modified_at", "path"))
-    return with_verdict(frame).join(counts, "path", "left").select(
+def capture_counts(demand: DataFrame, verdicts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Verdicts of daily captures with the rows that each file inserted and replaced.
+
+    ``rows`` holds the rows of the accepted files only.
+    """
+    counts = upsert_log(demand, rows, "path", ("modified_at", "path"))
+    return verdicts.join(counts, "path", "left").select(
         "path", "area_id", "modified_at", "status", "reason", "detail",
         F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
         F.coalesce("rows_updated", F.lit(0)).alias("rows_replaced"),
     )
 
 
+def capture_log(demand: DataFrame, frame: DataFrame) -> DataFrame:
+    """One row per daily capture: its verdict, and the rows it inserted and replaced."""
+    return capture_counts(demand, with_verdict(frame), daily_demand_rows(frame))
+
+
 def span_counts(weather: DataFrame, frame: DataFrame) -> DataFrame:
     """Per area, the weather file that replaces a span, the span, and the rows deleted and inserted."""
     spans = newest_weather_files(frame).groupBy("area_id", "path").agg(

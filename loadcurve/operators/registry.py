@@ -7,7 +7,7 @@ capacity. Malformed lines are kept and labelled rather than dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions import file_lines, integer_text, split_fields, strip_unicode
@@ -15,6 +15,18 @@ from loadcurve.functions import file_lines, integer_text, split_fields, strip_un
 REGISTRY_FIELDS = 3
 
 
+def valid_line_count(content: Column) -> Column:
+    """Number of valid lines of a file, without a row for each line."""
+    lines = file_lines(F.decode(content, "UTF-8"))
+
+    def valid(line: Column) -> Column:
+        fields = split_fields(line)
+        capacity = integer_text(strip_unicode(F.try_element_at(fields, F.lit(3))))
+        return (F.size(fields) == REGISTRY_FIELDS) & capacity.isNotNull()
+
+    return F.size(F.filter(lines, lambda line, i: (i >= 1) & (F.length(line) > 0) & valid(line)))
+
+
 def registry_lines(files: DataFrame) -> DataFrame:
     """Every non-empty line after the header: (path, line_no, valid, reason, name, type, capacity)."""
     lines = files.select(

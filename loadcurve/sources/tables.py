@@ -79,6 +79,11 @@ def read_landing_directory(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
+    return landed_shape(raw)
+
+
+def landed_shape(raw: DataFrame) -> DataFrame:
+    """Rows of the binary file source, batch or stream, in the ``landed_files`` shape."""
     rel = F.regexp_extract(F.col("path"), r"([^/]+/(monthly|daily|weather|registry)/.*)$", 1)
     return raw.select(
         F.when(rel != "", rel).otherwise(F.col("path")).alias("path"),

@@ -1,17 +1,16 @@
 """Forward capture of daily files with Structured Streaming.
 
 Newly landed daily files arrive as a file stream; every micro-batch judges
-its files, logs one verdict per file and upserts the rows of accepted files
-into the demand table. The file source's checkpoint records which files were
-processed, so a rerun or a restart from the same checkpoint never processes a
-file twice, and ``trigger(availableNow=True)`` processes everything
-available and then stops.
-
-The table stores each daily row's landing time and path. An upsert replaces
-a stored row only with a later-landed one, so the end state does not depend
-on how files are split into micro-batches, and replaying a micro-batch
-after a failure changes nothing. Only the month partitions a micro-batch
-touches are rewritten.
+its files and writes two new folders: one verdict per file, and the rows of
+the accepted files. Stored rows are never rewritten. Readers take the
+latest-landed row of each period, so the table does not depend on how files
+are split into micro-batches. A micro-batch that is replayed after a stop
+writes its own folders again and changes nothing else.
+
+The file source's checkpoint records which files were processed, and
+``trigger(availableNow=True)`` processes everything available and then stops.
+Many small folders slow readers down in time: ``initialize_table`` with what
+``read_table`` gives starts a new, compact table at another path.
 """
 
 from __future__ import annotations
@@ -21,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcurve.operators.daily_files import daily_demand_rows, daily_frame, with_verdict
-from loadcurve.operators.writers import MONTH_COLUMN, month_key
+from loadcurve.operators.file_loads import upsert_captures
+from loadcurve.operators.load_logs import capture_counts
+from loadcurve.operators.writers import write_by_month
 from loadcurve.session import materialize, prepare
-from loadcurve.sources.tables import DEMAND_COLUMNS, MEASURE_COLUMNS
+from loadcurve.sources.tables import DEMAND_COLUMNS, landed_shape
 
 LANDED_SCHEMA = "path string, feed string, modified_at timestamp_ntz, length bigint, content binary"
-PROVENANCE = ["landed_at", "landed_path"]
-KEY = ["area_id", "ts", "source"]
+# Columns of the binary file source, which a stream must be told.
+RAW_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ROWS_SCHEMA = "path string, line_no bigint, area_id bigint, ts timestamp_ntz, demand_mw double, wind_solar_mw double, modified_at timestamp_ntz"
+VERDICT_SCHEMA = "path string, area_id bigint, modified_at timestamp_ntz, status string, reason string, detail string"
 
 
 def landed_file_stream(
@@ -35,8 +38,8 @@ def landed_file_stream(
 ) -> DataFrame:
     """A stream of landed files in the ``landed_files`` shape.
 
-    ``fmt="binaryFile"`` reads raw files from a landing directory (one row per
-    file); ``fmt="parquet"`` reads a folder of Parquet files already in the
+    ``fmt="binaryFile"`` reads raw files from a landing directory with one
+    folder per feed; ``fmt="parquet"`` reads Parquet files already in the
     ``landed_files`` shape. A republished file must land under a new name.
     """
     prepare(spark)
@@ -44,98 +47,49 @@ def landed_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "binaryFile":
-        raw = reader.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-        return raw.select(
-            F.col("path"),
-            F.lit("daily").alias("feed"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("length"),
-            F.col("content"),
-        )
+        raw = reader.format("binaryFile").schema(RAW_FILE_SCHEMA).option("recursiveFileLookup", "true").load(source)
+        return landed_shape(raw)
     return reader.schema(LANDED_SCHEMA).parquet(source)
 
 
 def initialize_table(demand: DataFrame, table_path: str) -> None:
-    """Write the starting demand table (distinct rows) partitioned by month."""
-    (
-        demand.distinct()
-        .select(*DEMAND_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in zip(PROVENANCE, ("timestamp_ntz", "string"))])
-        .withColumn(MONTH_COLUMN, month_key("ts"))
-        .sortWithinPartitions(MONTH_COLUMN)
-        .write.mode("overwrite")
-        .partitionBy(MONTH_COLUMN)
-        .parquet(table_path)
-    )
-
+    """Write the starting demand table (distinct rows), by month."""
+    write_by_month(demand.distinct().select(*DEMAND_COLUMNS), f"{table_path}/start", "ts")
 
-def upsert_landed(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """Current rows plus accepted daily rows; per key the latest-landed row wins.
 
-    Stored rows without provenance rank below any landed row; within one
-    file a later line wins.
-    """
-    incoming = rows.select(
-        "area_id",
-        "ts",
-        F.lit("daily").alias("source"),
-        "demand_mw",
-        F.lit(None).cast("double").alias("solar_mw"),
-        F.lit(None).cast("double").alias("wind_mw"),
-        "wind_solar_mw",
-        F.lit(None).cast("double").alias("supply_total_mw"),
-        F.col("modified_at").alias("landed_at"),
-        F.col("path").alias("landed_path"),
-        F.col("line_no"),
-    )
-    both = current.select(*DEMAND_COLUMNS, *PROVENANCE, F.lit(None).cast("bigint").alias("line_no")).unionByName(incoming)
-    order = F.struct("landed_at", "landed_path", "line_no")
-    keep = [*MEASURE_COLUMNS, *PROVENANCE]
-    won = both.groupBy(*KEY).agg(F.max_by(F.struct(*keep), order).alias("_w"))
-    return won.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in keep]).select(*DEMAND_COLUMNS, *PROVENANCE)
-
-
-def apply_micro_batch(batch: DataFrame, epoch_id: int, table_path: str, log_path: str) -> None:
-    """Judge the batch's daily files, log verdicts, upsert accepted rows into touched months."""
-    spark = batch.sparkSession
-    prepare(spark)
-    files = batch.where(F.col("feed") == "daily")
-    frame = materialize(daily_frame(files).drop("content", "lines", "cells"))
-    verdicts = with_verdict(frame).select(
-        "path", "status", "reason", "detail", F.lit(epoch_id).cast("bigint").alias("epoch")
-    )
-    verdicts.write.mode("overwrite").partitionBy("epoch").parquet(log_path)
-    rows = daily_demand_rows(frame)
-    months = [r[0] for r in rows.select(month_key("ts")).distinct().collect()]
-    if not months:
-        return
-    current = spark.read.parquet(table_path).where(F.col(MONTH_COLUMN).isin(months)).drop(MONTH_COLUMN)
-    updated = materialize(upsert_landed(current, rows))
-    (
-        updated.withColumn(MONTH_COLUMN, month_key("ts"))
-        .sortWithinPartitions(MONTH_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
-        .parquet(table_path)
-    )
+def apply_micro_batch(batch: DataFrame, epoch_id: int, table_path: str) -> None:
+    """Judge the batch's daily files; write their verdicts and the rows of accepted files."""
+    prepare(batch.sparkSession)
+    frame = materialize(daily_frame(batch.where(F.col("feed") == "daily")).drop("content", "lines", "cells"))
+    daily_demand_rows(frame).write.mode("overwrite").parquet(f"{table_path}/rows/epoch={epoch_id}")
+    verdicts = with_verdict(frame).select("path", "area_id", "modified_at", "status", "reason", "detail")
+    verdicts.write.mode("overwrite").parquet(f"{table_path}/verdicts/epoch={epoch_id}")
 
 
 def start_daily_ingest(
-    stream: DataFrame, table_path: str, checkpoint_path: str, log_path: str, available_now: bool = True
+    stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the forward capture; with ``available_now`` it stops once every landed file is done."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
-        lambda df, epoch: apply_micro_batch(df, epoch, table_path, log_path)
+        lambda df, epoch: apply_micro_batch(df, epoch, table_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Everything that micro-batches wrote under ``path``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The demand table as maintained by the ingest, in the demand table's columns."""
-    return spark.read.parquet(table_path).select(*DEMAND_COLUMNS)
+    """The demand table: the starting rows, replaced by the latest-landed daily row of each period."""
+    start = spark.read.parquet(f"{table_path}/start").select(*DEMAND_COLUMNS)
+    return upsert_captures(start, _epochs(spark, f"{table_path}/rows", ROWS_SCHEMA))
 
 
-def read_verdicts(spark: SparkSession, log_path: str) -> DataFrame:
-    """The per-file verdict log."""
-    return spark.read.parquet(log_path)
+def read_log(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every judged file with its verdict and the rows it inserted or replaced."""
+    start = spark.read.parquet(f"{table_path}/start")
+    verdicts = _epochs(spark, f"{table_path}/verdicts", VERDICT_SCHEMA)
+    return capture_counts(start, verdicts, _epochs(spark, f"{table_path}/rows", ROWS_SCHEMA))

@@ -58,6 +58,18 @@ def multi_scope_batches(batches: DataFrame, grain: str) -> DataFrame:
     )
 
 
+def newest_publications(accepted: DataFrame, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the latest accepted batch of each (area, grain) scope, and which batch that is."""
+    accepted = accepted.withColumn("_scope", scope_start(grain))
+    kept = (
+        accepted.groupBy("area_id", "_scope")
+        .agg(F.max(landing_order()).alias("_win"))
+        .select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id"))
+    )
+    new_rows = latest_line(accepted.join(kept, ["area_id", "_scope", "batch_id"], "left_semi"), ["area_id", "ts"])
+    return new_rows.select("area_id", "ts", F.lit(source).alias("source"), *MEASURE_COLUMNS), kept
+
+
 def replace_scopes(target: DataFrame, accepted: DataFrame, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
     """Replace whole (area, grain) scopes of one track with the latest accepted batch.
 
@@ -65,16 +77,8 @@ def replace_scopes(target: DataFrame, accepted: DataFrame, source: str, grain: s
     batch rows of that track only. Returns (final table, kept scopes with the
     batch applied to each).
     """
-    scope_of = scope_start(grain)
-    accepted = accepted.withColumn("_scope", scope_of)
-    kept = (
-        accepted.groupBy("area_id", "_scope")
-        .agg(F.max(landing_order()).alias("_win"))
-        .select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id"))
-    )
-    new_rows = latest_line(accepted.join(kept, ["area_id", "_scope", "batch_id"], "left_semi"), ["area_id", "ts"])
-    new_rows = new_rows.select("area_id", "ts", F.lit(source).alias("source"), *MEASURE_COLUMNS)
-    tgt = target.distinct().withColumn("_scope", scope_of)
+    new_rows, kept = newest_publications(accepted, source, grain)
+    tgt = target.distinct().withColumn("_scope", scope_start(grain))
     hit = kept.select("area_id", "_scope", F.lit(True).alias("_hit"))
     survivors = (
         tgt.join(hit, ["area_id", "_scope"], "left")

@@ -1,15 +1,17 @@
 """Table writers: month-partitioned Parquet output and scoped rewrites.
 
 Written tables are partitioned by ``month`` (``yyyy-MM``) so later reads of a
-time range prune whole folders, and rewrites touch only the months a batch
-covers (dynamic partition overwrite).
+time range prune whole folders. A demand track partitioned by area as well takes
+monthly loads that rewrite only the area-months they cover.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.sources.tables import DEMAND_COLUMNS
+
 MONTH_COLUMN = "month"
 
 
@@ -39,22 +41,24 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, mode: str = "overwrite
     return back.select(*columns)
 
 
-def write_touched_months(final: DataFrame, path: str, touched_months: DataFrame, ts_col: str = "ts") -> None:
-    """Rewrite only the month partitions of a table that a load touched.
+def write_area_months(rows: DataFrame, path: str) -> None:
+    """Replace the area-months that ``rows`` holds in a demand track stored by area and month.
 
-    ``final`` is the table after the load; ``touched_months`` holds a ``month``
-    column (``yyyy-MM``) naming the partitions to replace. Dynamic partition
-    overwrite leaves every other month untouched. A touched month left
-    without rows keeps its old files, so loads that can empty a month must
-    also write an empty marker or delete that folder themselves.
+    Stored rows are not read and no other partition is touched, so a load
+    that was stopped is simply run again. An area-month is one small file.
     """
-    rows = final.withColumn(MONTH_COLUMN, month_key(ts_col)).join(
-        touched_months.select(MONTH_COLUMN).distinct(), MONTH_COLUMN, "left_semi"
-    )
     (
-        rows.sortWithinPartitions(MONTH_COLUMN)
+        rows.withColumn(MONTH_COLUMN, month_key("ts"))
+        .repartition("area_id", MONTH_COLUMN)
+        .sortWithinPartitions("area_id", MONTH_COLUMN, "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
+        .partitionBy("area_id", MONTH_COLUMN)
         .parquet(path)
     )
+
+
+def read_area_months(spark: SparkSession, path: str) -> DataFrame:
+    """A demand track stored by area and month."""
+    rows = spark.read.parquet(path).withColumn("area_id", F.col("area_id").cast("bigint"))
+    return rows.select(*DEMAND_COLUMNS)

@@ -1,8 +1,7 @@
 """Jobs applying the incoming demand batches to the stored demand table.
 
-Each returns the final table as a lazy DataFrame;
-``operators.writers.write_touched_months`` persists only the month partitions
-a load touched.
+Each returns the final table as a lazy DataFrame. ``store_months`` updates a
+monthly track kept by area and month in place, area-month by area-month.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators import batches as B
+from loadcurve.operators.writers import read_area_months, write_area_months
 from loadcurve.sources.tables import read_table
 
 
@@ -49,11 +49,19 @@ REPLACE_MONTH_SQL = _replace_sql("monthly", "month")
 REPLACE_DAY_SQL = _replace_sql("daily", "day")
 
 
-def _replace(spark: SparkSession, folder: str, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
-    target = _target(spark, folder)
+def _accepted(spark: SparkSession, folder: str, source: str, grain: str) -> DataFrame:
     rows = _batches(spark, folder).where(F.col("source") == source)
-    accepted = rows.join(B.multi_scope_batches(rows, grain), "batch_id", "left_anti")
-    return B.replace_scopes(target, accepted, source, grain)
+    return rows.join(B.multi_scope_batches(rows, grain), "batch_id", "left_anti")
+
+
+def _replace(spark: SparkSession, folder: str, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
+    return B.replace_scopes(_target(spark, folder), _accepted(spark, folder, source, grain), source, grain)
+
+
+def store_months(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Replace months of the monthly track stored at ``table``, rewriting only area-months with a batch."""
+    write_area_months(B.newest_publications(_accepted(spark, folder, "monthly", "month"), "monthly", "month")[0], table)
+    return read_area_months(spark, table)
 
 
 def replace_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +77,7 @@ def replace_day(spark: SparkSession, folder: str) -> DataFrame:
 def replace_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows deleted and inserted per replaced area-month."""
     target = _target(spark, folder)
-    rows = _batches(spark, folder).where(F.col("source") == "monthly")
-    accepted = rows.join(B.multi_scope_batches(rows, "month"), "batch_id", "left_anti")
+    accepted = _accepted(spark, folder, "monthly", "month")
     _, kept = B.replace_scopes(target, accepted, "monthly", "month")
     return B.scope_counts(target, accepted, kept, "monthly", "month")
 

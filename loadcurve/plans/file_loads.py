@@ -1,8 +1,7 @@
 """Jobs loading the landed raw files into the demand and weather tables, and exports.
 
 Each load validates every file first and returns the final table as a lazy
-DataFrame; ``operators.writers.write_touched_months`` persists only the
-month partitions a load touched.
+DataFrame.
 """
 
 from __future__ import annotations

@@ -55,12 +55,6 @@ def mk_ts(y, mo, d, h, mi):
         return None
 
 
-def get(fields, name):
-    if name is None or name not in fields:
-        return None
-    return None
-
-
 def cell_at(cells, header, name):
     if header is None or name not in header:
         return None

@@ -8,7 +8,7 @@ inclusive time span they cover.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions import month_start
@@ -156,23 +156,33 @@ def replace_span(target: DataFrame, frame: DataFrame) -> DataFrame:
 
 
 def weather_load_counts(target: DataFrame, frame: DataFrame) -> DataFrame:
-    """Per valid weather file: rows of its area inside its span before loading, and rows it inserts."""
-    rows = loadable_weather_rows(frame)
-    spans = rows.groupBy("area_id", "path").agg(
+    """Per valid weather file, the rows it deletes when files apply in landing order, and those it inserts.
+
+    What a file finds at an hour is up to the file before it that covers the
+    hour, which has either written or cleared it, and else up to the table.
+    """
+    rows = loadable_weather_rows(frame).select("area_id", "path", "modified_at", "ts")
+    spans = rows.groupBy("area_id", "path", "modified_at").agg(
         F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("rows_inserted")
     )
-    span_days = spans.select(
-        "area_id", "path", "_lo", "_hi", F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias("_day")
+    hours = (
+        target.select("area_id", "ts", F.lit(True).alias("_stored"))
+        .unionByName(rows.select("area_id", "ts", F.lit(False).alias("_stored")))
+        .groupBy("area_id", "ts")
+        .agg(F.max("_stored").alias("_stored"))
     )
-    inside = (
-        target.distinct()
-        .withColumn("_day", F.to_date("ts"))
-        .join(span_days, ["area_id", "_day"], "inner")
-        .where((F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi")))
+    before = F.lag("_written").over(Window.partitionBy("area_id", "ts").orderBy("modified_at", "path"))
+    deleted = (
+        hours.withColumn("_day", F.to_date("ts"))
+        .join(days_of_spans(spans, "_lo", "_hi"), ["area_id", "_day"])
+        .where(F.col("ts").between(F.col("_lo"), F.col("_hi")))
+        .join(rows.select("area_id", "path", "ts", F.lit(True).alias("_row")), ["area_id", "path", "ts"], "left")
+        .withColumn("_written", F.col("_row").isNotNull())
+        .withColumn("_found", F.coalesce(before, F.col("_stored")))
         .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("rows_deleted"))
+        .agg(F.count_if("_found").alias("rows_deleted"))
     )
-    return spans.join(inside, "path", "left").select(
+    return spans.join(deleted, "path", "left").select(
         "path", "area_id", F.coalesce("rows_deleted", F.lit(0)).alias("rows_deleted"), "rows_inserted"
     )
 

@@ -76,7 +76,7 @@ def weather_json_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows deleted and inserted per valid weather file."""
+    """Rows that each valid weather file deletes and inserts, in landing order."""
     return file_loads.weather_load_counts(read_table(spark, folder, "weather_store"), weather_frame(spark, folder))
 
 

@@ -80,3 +80,15 @@ def test_replace_span_counts(spark, dataset):
     assert_same_rows(got, expected)
     change = sum(r[5] - r[4] for r in got)
     assert len(weather) + change == file_loads.replace_span(spark, folder).count()
+
+
+def test_weather_load_counts(spark, dataset):
+    folder, _ = dataset
+    stored = {(w[0], w[1]) for w in table(folder, "weather_store", WEATHER)}
+    expected = []
+    for r, p in sorted(weather_loadable(folder), key=lambda rp: (rp[0]["modified_at"], rp[0]["path"])):
+        lo, hi = min(p["times"]), max(p["times"])
+        gone = {k for k in stored if k[0] == p["area_id"] and lo <= k[1] <= hi}
+        stored = (stored - gone) | {(p["area_id"], x["ts"]) for x in p["rows"]}
+        expected.append((r["path"], p["area_id"], len(gone), len(p["rows"])))
+    assert_same_rows(rows_of_spark(file_loads.weather_load_counts(spark, folder)), expected)

@@ -105,7 +105,7 @@ def corr_grain_comparison(resolved, weather, keys=("area_id",)) -> DataFrame:
     """Pooled half-hour and on-the-hour correlations stacked with their grain label.
 
     Both come from one pass over the pairs: the on-hour result is the same
-    aggregate restricted to minute 0, then the two rows are unpivoted.
+    aggregate restricted to minute 0, and each aggregate row becomes two.
     """
     pairs = native_pairs(resolved, weather, keys).withColumn("_on_hour", minute_of("ts") == 0)
     on = F.col("_on_hour")
@@ -116,11 +116,11 @@ def corr_grain_comparison(resolved, weather, keys=("area_id",)) -> DataFrame:
         F.count_if(on).alias("n_on"),
         pearson(F.when(on, t), F.when(on, d)).alias("r_on"),
     )
-    half = agg.select(*keys, F.lit(GRAIN_HALF_HOUR).alias("grain"), F.col("n_all").alias("n"), F.col("r_all").alias("r"))
-    hour = agg.where(F.col("n_on") > 0).select(
-        *keys, F.lit(GRAIN_ON_HOUR).alias("grain"), F.col("n_on").alias("n"), F.col("r_on").alias("r")
+    grains = F.array(
+        F.struct(F.lit(GRAIN_HALF_HOUR).alias("grain"), F.col("n_all").alias("n"), F.col("r_all").alias("r")),
+        F.struct(F.lit(GRAIN_ON_HOUR).alias("grain"), F.col("n_on").alias("n"), F.col("r_on").alias("r")),
     )
-    return half.unionByName(hour)
+    return agg.select(*keys, F.inline(grains)).where(F.col("n") > 0)
 
 
 def correlation_sign_check(resolved, weather, keys=("area_id",)) -> DataFrame:

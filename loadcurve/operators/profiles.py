@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions import clock_label, day_of, day_of_week, hour_of_day
+from loadcurve.operators.precedence import SOURCE_RANKS, resolve_sources
 
 # The demand level whose exceedance the reports count, in MW (strictly above).
 DEFAULT_THRESHOLD_MW = 3500.0
@@ -85,15 +86,28 @@ def weekday_mean_excl_holiday(resolved: DataFrame, holidays: DataFrame, keys: Se
     )
 
 
-def single_day_audit(resolved: DataFrame, day: dt.date, keys: Sequence[str] = ("area_id",)) -> DataFrame:
-    """Rows and values of one date for every series; an absent day gives zero counts."""
-    on_day = day_of("ts") == F.lit(day)
-    return resolved.groupBy(*keys).agg(
+def single_day_audit(demand: DataFrame, day: dt.date, keys: Sequence[str] = ("area_id",)) -> DataFrame:
+    """Rows and values of one date for every series of ``demand``; an absent day gives zero counts.
+
+    Only the rows of that day are resolved between the tracks; the rest of the
+    table just tells which series exist.
+    """
+    start = dt.datetime.combine(day, dt.time())
+    on_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))
+    counts = resolve_sources(demand.where(on_day), keys, measures=["demand_mw"]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows_present"),
+        F.count("demand_mw").alias("values_present"),
+        F.avg("demand_mw").alias("avg_mw"),
+        F.max("demand_mw").alias("max_mw"),
+    )
+    series = demand.where(F.col("source").isin(list(SOURCE_RANKS))).select(*keys).distinct()
+    return series.join(counts, list(keys), "left").select(
+        *keys,
         F.lit(day).alias("day"),
-        F.count_if(on_day).alias("rows_present"),
-        F.count_if(on_day & F.col("demand_mw").isNotNull()).alias("values_present"),
-        F.avg(F.when(on_day, F.col("demand_mw"))).alias("avg_mw"),
-        F.max(F.when(on_day, F.col("demand_mw"))).alias("max_mw"),
+        F.coalesce("rows_present", F.lit(0)).alias("rows_present"),
+        F.coalesce("values_present", F.lit(0)).alias("values_present"),
+        "avg_mw",
+        "max_mw",
     )
 
 

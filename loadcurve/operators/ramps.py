@@ -16,19 +16,26 @@ from pyspark.sql import functions as F
 from loadcurve.functions import day_of_week, hour_of_day, minute_of, shift_minutes
 
 
+def hour_pairs(resolved: DataFrame, keys: Sequence[str] = ("area_id",)) -> DataFrame:
+    """(keys, _start, mw_at_00, mw_at_30, _sum, _n) per hour; a reading that is absent is NULL.
+
+    ``_sum`` and ``_n`` total the group's readings, so that a mean over the
+    whole series needs no second pass. Readings at other minutes only count there.
+    """
+    minute, mw = minute_of("ts"), F.col("demand_mw")
+    return resolved.where(mw.isNotNull()).groupBy(
+        *keys, F.when(minute == 30, shift_minutes("ts", -30)).otherwise(F.col("ts")).alias("_start")
+    ).agg(
+        F.max(F.when(minute == 0, mw)).alias("mw_at_00"),
+        F.max(F.when(minute == 30, mw)).alias("mw_at_30"),
+        F.sum(mw).alias("_sum"),
+        F.count(mw).alias("_n"),
+    )
+
+
 def intra_hour_ramps(resolved: DataFrame, keys: Sequence[str] = ("area_id",)) -> DataFrame:
     """(keys, half_hour, dow, mw_at_00, mw_at_30, ramp_mw) for every complete pair."""
-    minute = minute_of("ts")
-    rows = resolved.where(F.col("demand_mw").isNotNull() & minute.isin(0, 30)).select(
-        *keys,
-        F.when(minute == 30, shift_minutes("ts", -30)).otherwise(F.col("ts")).alias("_start"),
-        (minute == 30).alias("_late"),
-        "demand_mw",
-    )
-    pairs = rows.groupBy(*keys, "_start").agg(
-        F.max(F.when(~F.col("_late"), F.col("demand_mw"))).alias("mw_at_00"),
-        F.max(F.when(F.col("_late"), F.col("demand_mw"))).alias("mw_at_30"),
-    )
+    pairs = hour_pairs(resolved.where(minute_of("ts").isin(0, 30)), keys)
     half = shift_minutes("_start", 30)
     return pairs.where(F.col("mw_at_00").isNotNull() & F.col("mw_at_30").isNotNull()).select(
         *keys,
@@ -42,15 +49,17 @@ def intra_hour_ramps(resolved: DataFrame, keys: Sequence[str] = ("area_id",)) ->
 
 def ramp_summary(resolved: DataFrame, keys: Sequence[str] = ("area_id",)) -> DataFrame:
     """Ramp extremes per series, and the largest as a share of the series' mean demand."""
-    ramps = intra_hour_ramps(resolved, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pairs"),
+    # NULL, and so left out of the aggregates, where either reading is absent.
+    hours = hour_pairs(resolved, keys).withColumn("ramp_mw", F.col("mw_at_30") - F.col("mw_at_00"))
+    ramps = hours.groupBy(*keys).agg(
+        F.count("ramp_mw").alias("pairs"),
         F.max(F.abs("ramp_mw")).alias("max_abs_ramp_mw"),
         F.max("ramp_mw").alias("largest_up_ramp_mw"),
         F.min("ramp_mw").alias("largest_down_ramp_mw"),
         F.avg(F.abs("ramp_mw")).alias("mean_abs_ramp_mw"),
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("_mean"),
     )
-    means = resolved.groupBy(*keys).agg(F.avg("demand_mw").alias("_mean"))
-    return ramps.join(means, list(keys), "inner").select(
+    return ramps.where(F.col("pairs") > 0).select(
         *keys,
         "pairs",
         "max_abs_ramp_mw",

@@ -219,7 +219,7 @@ FROM a LEFT JOIN s ON s.area_id = a.area_id GROUP BY a.area_id
 
 def single_day_audit(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """One date audited for every area, with zero counts where it is absent."""
-    return profiles.single_day_audit(resolved_series(spark, folder), day)
+    return profiles.single_day_audit(read_table(spark, folder, "demand_store"), day)
 
 
 WEEKDAY_THRESHOLD_COUNTS_SQL = f"""

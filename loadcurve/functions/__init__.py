@@ -9,6 +9,7 @@ from loadcurve.functions.text import (
     decode_cp932,
     decoded_cleanly,
     file_lines,
+    first_lines,
     split_fields,
     strip_fields,
     strip_unicode,
@@ -32,6 +33,7 @@ __all__ = [
     "decode_cp932",
     "decoded_cleanly",
     "file_lines",
+    "first_lines",
     "floor_hour",
     "hour_of_day",
     "integer_text",

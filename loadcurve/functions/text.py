@@ -40,6 +40,12 @@ def file_lines(text: str | Column) -> Column:
     )
 
 
+def first_lines(text: str | Column, count: int) -> Column:
+    """The first ``count`` lines of a text, without splitting the rest."""
+    # One line more, so that a blank last line is not taken for the end of the text.
+    return F.slice(file_lines(F.substring_index(_col(text), "\n", count + 1)), 1, count)
+
+
 def strip_unicode(text: str | Column) -> Column:
     """Remove Unicode white space at both ends of a string."""
     return F.regexp_replace(_col(text), _EDGE_SPACE, "")

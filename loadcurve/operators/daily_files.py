@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions import plain_decimal
 from loadcurve.functions.numbers import PLAIN_DECIMAL
 from loadcurve.operators.checks import DAILY_BOUNDS
-from loadcurve.sources.landed import cell, settle, with_cp932_cells
+from loadcurve.sources.landed import cell, settle, with_cp932_cells, with_first_cells
 
 # Header names and column prefixes of the daily capture file.
 DATE_COLUMN = "日付"
@@ -68,13 +68,8 @@ def _parse_period(date_cell: Column, start_cell: Column) -> Column:
     return F.when((d != "") & t_ok, ts)
 
 
-def daily_frame(files: DataFrame) -> DataFrame:
-    """One row per daily file with its header, resolved columns and classified lines.
-
-    ``body`` is an array of structs, one per line after the header:
-    line_no, kind, period_start, ts, demand_mw, wind_solar_mw, converted, row_ok.
-    """
-    f = with_cp932_cells(files)
+def with_header(f: DataFrame) -> DataFrame:
+    """Add the header, its line number, the stamp above it and the resolved measure columns."""
     top = F.slice("cells", 1, HEADER_SEARCH_LINES)
     pos = F.array_position(F.transform(top, _is_header), True).cast("int")
     f = f.withColumn("header_line", F.when(pos > 0, pos))
@@ -86,13 +81,27 @@ def daily_frame(files: DataFrame) -> DataFrame:
     f = settle(f.withColumn("header", F.when(F.col("header_line").isNotNull(), header)))
     d_status, d_col = _resolve(F.col("header"), DEMAND_PREFIX)
     w_status, w_col = _resolve(F.col("header"), WIND_SOLAR_PREFIX)
-    f = f.select(
+    return f.select(
         "*",
         d_status.alias("demand_status"),
         d_col.alias("demand_column"),
         w_status.alias("wind_solar_status"),
         w_col.alias("wind_solar_column"),
     )
+
+
+def daily_headers(files: DataFrame, all_lines: bool = False) -> DataFrame:
+    """One row per daily file with its header and resolved columns; data lines are not parsed."""
+    return with_header(with_first_cells(files, HEADER_SEARCH_LINES, all_lines))
+
+
+def daily_frame(files: DataFrame) -> DataFrame:
+    """One row per daily file with its header, resolved columns and classified lines.
+
+    ``body`` is an array of structs, one per line after the header:
+    line_no, kind, period_start, ts, demand_mw, wind_solar_mw, converted, row_ok.
+    """
+    f = with_header(with_cp932_cells(files))
     ws_ok = F.col("wind_solar_status") == "ok"
     f = settle(
         f.withColumn("_i_date", F.coalesce(F.array_position("header", DATE_COLUMN).cast("int"), F.lit(0)))
@@ -237,6 +246,7 @@ __all__ = [
     "daily_demand_rows",
     "daily_file_verdict",
     "daily_frame",
+    "daily_headers",
     "energy_to_power",
     "header_locate",
     "row_classify",

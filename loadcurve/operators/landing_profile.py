@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions import decode_cp932, decoded_cleanly, file_lines, strip_unicode
+from loadcurve.functions import decode_cp932, decoded_cleanly, first_lines, split_fields, strip_unicode
 from loadcurve.operators.daily_files import DATE_COLUMN, START_COLUMN
+from loadcurve.operators.monthly_files import HEADER_LINE
 from loadcurve.operators.weather_files import parse_local_time
-from loadcurve.sources.landed import cell
+from loadcurve.sources.landed import cell, settle
 
 # Codecs tried in order when profiling a file.
 CODECS = ("utf-8", "cp932", "shift_jis")
@@ -16,38 +17,50 @@ CODECS = ("utf-8", "cp932", "shift_jis")
 
 def file_profile(files: DataFrame) -> DataFrame:
     """Size, lines, line endings, which encodings decode it and the shape of the first lines."""
-    raw = F.decode(F.col("content"), "ISO-8859-1")
-    lf = F.length(raw) - F.length(F.regexp_replace(raw, "\n", ""))
-    nonempty = F.length(raw) > 0
-    lines = lf + F.when(nonempty & ~raw.endswith("\n"), 1).otherwise(0)
-    eol = F.when(raw.contains("\r\n"), "CRLF").when(raw.contains("\n"), "LF").otherwise("none")
-    cp932_text = decode_cp932("content")
-    sjis_text = F.decode(F.col("content"), "Shift_JIS")
-    utf8_ok = F.is_valid_utf8("content")
-    cp932_ok = decoded_cleanly(cp932_text)
-    sjis_ok = decoded_cleanly(sjis_text)
-    first = F.when(utf8_ok, "utf-8").when(cp932_ok, "cp932").when(sjis_ok, "shift_jis")
-    text = (
-        F.when(utf8_ok, F.decode(F.col("content"), "UTF-8"))
-        .when(cp932_ok, cp932_text)
-        .when(sjis_ok, sjis_text)
+    # Each decoded text is made once and gives way to what is needed of it.
+    f = settle(
+        files.select(
+            "path",
+            F.length("content").cast("bigint").alias("bytes"),
+            F.is_valid_utf8("content").alias("utf8_ok"),
+            F.decode("content", "ISO-8859-1").alias("raw"),
+            F.decode("content", "UTF-8").alias("utf8"),
+            decode_cp932("content").alias("cp932"),
+            F.decode("content", "Shift_JIS").alias("sjis"),
+        )
     )
-    all_lines = file_lines(text)
+    raw = F.col("raw")
+    line_feeds = F.length(raw) - F.length(F.replace(raw, F.lit("\n"), F.lit("")))
+    f = settle(
+        f.select(
+            "path",
+            "bytes",
+            (line_feeds + F.when((F.length(raw) > 0) & ~raw.endswith("\n"), 1).otherwise(0)).cast("bigint").alias("lines"),
+            F.when(raw.contains("\r\n"), "CRLF").when(raw.contains("\n"), "LF").otherwise("none").alias("eol"),
+            "utf8_ok",
+            decoded_cleanly("cp932").alias("cp932_ok"),
+            decoded_cleanly("sjis").alias("shift_jis_ok"),
+            *[first_lines(c, 3).alias(c) for c in ("utf8", "cp932", "sjis")],
+        )
+    )
+    tried = list(zip(CODECS, ("utf8_ok", "cp932_ok", "shift_jis_ok"), ("utf8", "cp932", "sjis")))
+    first = F.coalesce(*[F.when(F.col(ok), F.lit(codec)) for codec, ok, _ in tried])
+    head = F.coalesce(*[F.when(F.col(ok), F.col(lines)) for _, ok, lines in tried])
 
     def fields_of(n: int) -> Column:
-        line = F.try_element_at(all_lines, F.lit(n))
-        return F.when(line.isNotNull(), F.size(F.split(line, ",", -1))).cast("int")
+        line = F.try_element_at("head", F.lit(n))
+        return F.when(line.isNotNull(), F.size(split_fields(line))).cast("int")
 
-    return files.select(
+    return f.withColumn("first_codec", first).withColumn("head", head).select(
         "path",
-        F.length("content").cast("bigint").alias("bytes"),
-        lines.cast("bigint").alias("lines"),
-        eol.alias("eol"),
-        utf8_ok.alias("utf8_ok"),
-        cp932_ok.alias("cp932_ok"),
-        sjis_ok.alias("shift_jis_ok"),
-        first.alias("first_codec"),
-        F.when(first.isNotNull(), F.slice(all_lines, 1, 3)).alias("head"),
+        "bytes",
+        "lines",
+        "eol",
+        "utf8_ok",
+        "cp932_ok",
+        "shift_jis_ok",
+        "first_codec",
+        "head",
         fields_of(1).alias("fields_1"),
         fields_of(2).alias("fields_2"),
     )
@@ -73,40 +86,28 @@ def normalize_timestamp(raw: Column) -> Column:
     )
 
 
+def line_times(frame: DataFrame, header_line: Column, date_column: str, time_column: str) -> DataFrame:
+    """``raw``: date and time cell of every line below the header; no other cell is cleaned."""
+
+    def place(name: str) -> Column:
+        return F.coalesce(F.array_position("header", name).cast("int"), F.lit(0))
+
+    below = F.slice("lines", header_line + 1, F.greatest(F.size("lines") - header_line, F.lit(0)))
+    rows = frame.select(place(date_column).alias("date"), place(time_column).alias("time"), F.explode(below).alias("line"))
+    cells = [F.coalesce(strip_unicode(cell(split_fields("line"), F.col(c))), F.lit("")) for c in ("date", "time")]
+    return rows.select(F.concat_ws(" ", *cells).alias("raw"))
+
+
 def raw_timestamps(monthly: DataFrame, daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Distinct raw timestamp values of the three feeds with their normalized value.
 
-    ``monthly`` and ``daily`` are the file frames of their operators (with
-    ``header`` and, for daily, ``header_line``); ``weather`` is the weather
+    ``monthly`` and ``daily`` hold the headers of their files and all lines
+    (``monthly_headers``, ``daily_headers``); ``weather`` is the weather
     frame with the parsed JSON in ``document``.
     """
-
-    def joined(fields: Column, i_date: Column, i_time: Column) -> Column:
-        return F.concat_ws(" ", F.coalesce(cell(fields, i_date), F.lit("")), F.coalesce(cell(fields, i_time), F.lit("")))
-
-    m = monthly.where(F.col("decodes")).select(
-        F.explode(
-            F.transform(
-                F.slice("cells", 3, F.greatest(F.size("cells") - 2, F.lit(0))),
-                lambda f: joined(
-                    f,
-                    F.coalesce(F.array_position("header", "DATE").cast("int"), F.lit(0)),
-                    F.coalesce(F.array_position("header", "TIME").cast("int"), F.lit(0)),
-                ),
-            )
-        ).alias("raw")
-    )
-    d = daily.where(F.col("decodes") & F.col("header_line").isNotNull()).select(
-        F.explode(
-            F.transform(
-                F.slice("cells", F.col("header_line") + 1, F.greatest(F.size("cells") - F.col("header_line"), F.lit(0))),
-                lambda f: joined(
-                    f,
-                    F.coalesce(F.array_position("header", DATE_COLUMN).cast("int"), F.lit(0)),
-                    F.coalesce(F.array_position("header", START_COLUMN).cast("int"), F.lit(0)),
-                ),
-            )
-        ).alias("raw")
+    m = line_times(monthly.where("decodes"), F.lit(HEADER_LINE), "DATE", "TIME")
+    d = line_times(
+        daily.where(F.col("decodes") & F.col("header_line").isNotNull()), F.col("header_line"), DATE_COLUMN, START_COLUMN
     )
     times = F.try_variant_get("document", "$.hourly.time", "array<variant>")
     w = weather.select(F.explode(times).alias("time"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions import plain_decimal
-from loadcurve.sources.landed import cell, period_from_path, settle, with_cp932_cells
+from loadcurve.sources.landed import cell, period_from_path, settle, with_cp932_cells, with_first_cells
 
 # Header names of the monthly file that the parser needs.
 REQUIRED_COLUMNS = ("DATE", "TIME", "エリア需要", "太陽光発電実績", "風力発電実績", "合計")
@@ -47,6 +47,19 @@ def _parse_date_time(date_cell: Column, time_cell: Column) -> Column:
     return F.when((d != "") & (t != ""), ts)
 
 
+def with_header(f: DataFrame) -> DataFrame:
+    """Add the header, the required columns it lacks and the month of the file name."""
+    f = settle(f.withColumn("header", F.try_element_at("cells", F.lit(HEADER_LINE))))
+    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
+    missing = F.filter(required, lambda name: ~F.coalesce(F.array_contains(F.col("header"), name), F.lit(False)))
+    return f.withColumn("missing", missing).withColumn("month", period_from_path("demand_", 6))
+
+
+def monthly_headers(files: DataFrame, all_lines: bool = False) -> DataFrame:
+    """One row per monthly file with its header; data lines are not parsed."""
+    return with_header(with_first_cells(files, HEADER_LINE, all_lines))
+
+
 def monthly_frame(files: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """One row per monthly file with header, missing columns and parsed data lines.
 
@@ -55,13 +68,7 @@ def monthly_frame(files: DataFrame, extra: dict[str, str] | None = None) -> Data
     any ``extra`` columns (output name to header name) read as plain decimals.
     """
     extra = extra or {}
-    f = with_cp932_cells(files)
-    f = settle(f.withColumn("header", F.try_element_at("cells", F.lit(HEADER_LINE))))
-    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    f = f.withColumn(
-        "missing",
-        F.filter(required, lambda name: ~F.coalesce(F.array_contains(F.col("header"), name), F.lit(False))),
-    )
+    f = with_header(with_cp932_cells(files))
     positions = {"_i_DATE": "DATE", "_i_TIME": "TIME", **{f"_i_{out}": h for out, h in {**MEASURES, **extra}.items()}}
     for name, header_name in positions.items():
         f = f.withColumn(name, F.coalesce(F.array_position("header", header_name).cast("int"), F.lit(0)))
@@ -101,7 +108,6 @@ def monthly_frame(files: DataFrame, extra: dict[str, str] | None = None) -> Data
     )
     f = f.withColumn("reason", reason).withColumn("detail", detail)
     f = f.withColumn("accepted", F.col("reason").isNull())
-    f = f.withColumn("month", period_from_path("demand_", 6))
     return settle(f.drop("text", "_parsed", *positions))
 
 
@@ -176,6 +182,7 @@ __all__ = [
     "file_verdicts",
     "layout_census",
     "monthly_frame",
+    "monthly_headers",
     "monthly_rows",
     "required_columns_check",
 ]

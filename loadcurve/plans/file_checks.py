@@ -7,7 +7,7 @@ raw files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators import daily_files, landing_profile, monthly_files, weather_files
@@ -32,12 +32,12 @@ def weather_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_locate(spark: SparkSession, folder: str) -> DataFrame:
     """Header line among the first ten lines of each daily file, and the stamp above it."""
-    return daily_files.header_locate(daily_frame(spark, folder))
+    return daily_files.header_locate(daily_files.daily_headers(landed_files(spark, folder, "daily")))
 
 
 def unit_column_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Demand and wind+solar column of each daily file, resolved by prefix and kWh unit."""
-    return daily_files.unit_column_resolve(daily_frame(spark, folder))
+    return daily_files.unit_column_resolve(daily_files.daily_headers(landed_files(spark, folder, "daily")))
 
 
 def row_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def daily_demand_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     """Required header names each monthly file lacks."""
-    return monthly_files.required_columns_check(monthly_frame(spark, folder))
+    return monthly_files.required_columns_check(monthly_files.monthly_headers(landed_files(spark, folder, "monthly")))
 
 
 def derive_renewable_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def monthly_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def layout_census(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly files grouped by header line, exposing schema drift across months."""
-    return monthly_files.layout_census(monthly_frame(spark, folder))
+    return monthly_files.layout_census(monthly_files.monthly_headers(landed_files(spark, folder, "monthly")))
 
 
 # --- weather files ------------------------------------------------------------
@@ -115,7 +115,9 @@ def file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw timestamp spelling of the three feeds with its wall-clock value."""
-    return landing_profile.raw_timestamps(monthly_frame(spark, folder), daily_frame(spark, folder), weather_frame(spark, folder))
+    monthly = monthly_files.monthly_headers(landed_files(spark, folder, "monthly"), all_lines=True)
+    daily = daily_files.daily_headers(landed_files(spark, folder, "daily"), all_lines=True)
+    return landing_profile.raw_timestamps(monthly, daily, weather_frame(spark, folder))
 
 
 def missing_day_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,19 +145,26 @@ def missing_day_classify(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("area_id", "day", age.alias("age_days"), status.alias("status"))
 
 
+def newest_captures(files: DataFrame, period: Column) -> DataFrame:
+    """The file that landed last for each area and period, chosen before any file is parsed."""
+    newest = files.groupBy(area_from_path("path"), period).agg(F.max(F.struct("modified_at", "path"))["path"].alias("path"))
+    return files.join(newest.select("path"), "path", "left_semi")
+
+
 def latest_capture_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Re-parse the newest capture of each feed, area and period, keeping the publisher stamp."""
-    monthly = monthly_frame(spark, folder).select(
+    newest = newest_captures(landed_files(spark, folder, "monthly"), period_from_path("demand_", 6))
+    monthly = monthly_files.monthly_frame(newest).select(
         F.lit("monthly").alias("feed"),
         "area_id",
         F.col("month").alias("period"),
         "path",
-        "modified_at",
         F.when(F.col("accepted"), "ok").otherwise("halt").alias("status"),
         F.when(F.col("accepted"), F.size("lines_out")).otherwise(0).cast("bigint").alias("rows"),
         F.lit(None).cast("string").alias("publisher_stamp"),
     )
-    d = daily_files.with_verdict(daily_frame(spark, folder))
+    newest = newest_captures(landed_files(spark, folder, "daily"), period_from_path("actuals_", 8))
+    d = daily_files.with_verdict(daily_files.daily_frame(newest))
     banner = F.try_element_at("cells", F.lit(2))
     stamp = F.when(
         F.col("decodes")
@@ -169,14 +178,8 @@ def latest_capture_replay(spark: SparkSession, folder: str) -> DataFrame:
         "area_id",
         period_from_path("actuals_", 8).alias("period"),
         "path",
-        "modified_at",
         "status",
         F.when(F.col("status") == "ok", data_rows).otherwise(0).cast("bigint").alias("rows"),
         stamp.alias("publisher_stamp"),
     )
-    captures = monthly.unionByName(daily)
-    keep = ["path", "status", "rows", "publisher_stamp"]
-    latest = captures.groupBy("feed", "area_id", "period").agg(
-        F.max_by(F.struct(*keep), F.struct("modified_at", "path")).alias("_latest")
-    )
-    return latest.select("feed", "area_id", "period", *[F.col(f"_latest.{c}").alias(c) for c in keep])
+    return monthly.unionByName(daily)

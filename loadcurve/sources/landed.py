@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions import decode_cp932, decoded_cleanly, file_lines, strip_fields
+from loadcurve.functions import decode_cp932, decoded_cleanly, file_lines, first_lines, strip_fields
 
 
 def area_from_path(path: str | Column = "path") -> Column:
@@ -50,6 +50,18 @@ def with_cp932_cells(files: DataFrame) -> DataFrame:
     return settle(f.withColumn("cells", F.transform("lines", strip_fields)))
 
 
+def with_first_cells(files: DataFrame, count: int, all_lines: bool = False) -> DataFrame:
+    """``path, area_id, decodes, lines, cells`` for jobs that only look at the first ``count`` lines.
+
+    The content is dropped and only those lines are split into ``cells``.
+    ``lines`` holds the same lines, or with ``all_lines`` every line, unsplit.
+    """
+    f = settle(files.select("path", area_from_path("path").alias("area_id"), decode_cp932("content").alias("text")))
+    lines = file_lines("text") if all_lines else first_lines("text", count)
+    f = settle(f.select("path", "area_id", decoded_cleanly("text").alias("decodes"), lines.alias("lines")))
+    return settle(f.withColumn("cells", F.transform(F.slice("lines", 1, count), strip_fields)))
+
+
 def cell(fields: Column, index: Column) -> Column:
     """The field at a 1-based index (from ``array_position``), NULL when absent or index 0."""
     return F.when(index > 0, F.try_element_at(fields, index))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadcurve.plans import correlations, demand_reports
+from loadcurve.plans import correlations, demand_reports, file_checks
 from tests.conftest import data_folder
 
 
@@ -41,3 +41,11 @@ def test_grain_comparison_joins_once(spark):
 def test_day_filter_reaches_the_scan(spark):
     plan = plan_of(demand_reports.single_day_audit(spark, data_folder("odd")))
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan, plan
+
+
+@pytest.mark.parametrize(
+    "job", [file_checks.header_locate, file_checks.unit_column_resolve, file_checks.required_columns_check, file_checks.layout_census]
+)
+def test_header_jobs_parse_no_data_line(spark, job):
+    assert "make_timestamp" in plan_of(file_checks.daily_file_verdict(spark, data_folder("odd")))
+    assert "make_timestamp" not in plan_of(job(spark, data_folder("odd")))

@@ -43,49 +43,53 @@ def scope_start(grain: str) -> Column:
     return month_start("ts") if grain == "month" else day_of("ts").cast("timestamp_ntz")
 
 
-def multi_scope_batches(batches: DataFrame, grain: str) -> DataFrame:
-    """Batch ids whose rows fall in more than one scope (month or day).
+def publications(rows: DataFrame, grain: str) -> DataFrame:
+    """Which batch published which (area, scope): one row each, so that later steps compare batches, not readings."""
+    return rows.select("area_id", scope_start(grain).alias("_scope"), *BATCH_ORDER).distinct()
 
-    Comparing the first and last scope of a batch answers this with a plain
-    hash aggregate, without the row expansion of a distinct count.
-    """
-    scope = scope_start(grain)
-    return (
-        batches.groupBy("batch_id")
-        .agg(F.min(scope).alias("_first"), F.max(scope).alias("_last"))
-        .where(F.col("_first") != F.col("_last"))
-        .select("batch_id")
-    )
+
+def multi_scope_batches(published: DataFrame) -> DataFrame:
+    """Batch ids whose rows fall in more than one scope (month or day)."""
+    spans = published.groupBy("batch_id").agg(F.min("_scope").alias("_first"), F.max("_scope").alias("_last"))
+    return spans.where(F.col("_first") != F.col("_last")).select("batch_id")
 
 
-def newest_publications(accepted: DataFrame, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of the latest accepted batch of each (area, grain) scope, and which batch that is."""
-    accepted = accepted.withColumn("_scope", scope_start(grain))
+def newest_publications(
+    rows: DataFrame, source: str, grain: str, refused: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of the latest accepted batch of each (area, grain) scope, and which batch that is.
+
+    ``refused`` holds the ``batch_id`` of batches to leave out; by default
+    those that spread over several scopes.
+    """
+    published = publications(rows, grain)
+    accepted = published.join(multi_scope_batches(published) if refused is None else refused, "batch_id", "left_anti")
     kept = (
         accepted.groupBy("area_id", "_scope")
         .agg(F.max(landing_order()).alias("_win"))
         .select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id"))
     )
-    new_rows = latest_line(accepted.join(kept, ["area_id", "_scope", "batch_id"], "left_semi"), ["area_id", "ts"])
+    scoped = rows.withColumn("_scope", scope_start(grain))
+    new_rows = latest_line(scoped.join(kept, ["area_id", "_scope", "batch_id"], "left_semi"), ["area_id", "ts"])
     return new_rows.select("area_id", "ts", F.lit(source).alias("source"), *MEASURE_COLUMNS), kept
 
 
-def replace_scopes(target: DataFrame, accepted: DataFrame, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
-    """Replace whole (area, grain) scopes of one track with the latest accepted batch.
+def outside_scopes(target: DataFrame, kept: DataFrame, source: str, grain: str) -> DataFrame:
+    """Stored rows that the replacement of the ``kept`` scopes of one track leaves alone."""
+    replaced = kept.select("area_id", "_scope", F.lit(source).alias("source"))
+    rows = target.withColumn("_scope", scope_start(grain))
+    return rows.join(replaced, ["area_id", "_scope", "source"], "left_anti").select(*DEMAND_COLUMNS)
+
+
+def replace_scopes(target: DataFrame, rows: DataFrame, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
+    """Replace whole (area, grain) scopes of one track with the latest batch that keeps to one scope.
 
-    ``grain`` is ``"month"`` or ``"day"``; ``accepted`` holds the accepted
-    batch rows of that track only. Returns (final table, kept scopes with the
-    batch applied to each).
+    ``grain`` is ``"month"`` or ``"day"``; ``rows`` holds the batch rows of
+    that track only. Returns (final table, kept scopes with the batch applied
+    to each).
     """
-    new_rows, kept = newest_publications(accepted, source, grain)
-    tgt = target.distinct().withColumn("_scope", scope_start(grain))
-    hit = kept.select("area_id", "_scope", F.lit(True).alias("_hit"))
-    survivors = (
-        tgt.join(hit, ["area_id", "_scope"], "left")
-        .where(~((F.col("source") == source) & F.coalesce(F.col("_hit"), F.lit(False))))
-        .select(*DEMAND_COLUMNS)
-    )
-    return survivors.unionByName(new_rows), kept
+    new_rows, kept = newest_publications(rows, source, grain)
+    return outside_scopes(target, kept, source, grain).distinct().unionByName(new_rows), kept
 
 
 def scope_counts(target: DataFrame, batches: DataFrame, kept: DataFrame, source: str, grain: str) -> DataFrame:
@@ -116,17 +120,17 @@ def scope_counts(target: DataFrame, batches: DataFrame, kept: DataFrame, source:
     )
 
 
-def upsert_rows(target: DataFrame, incoming: DataFrame, key: Sequence[str] = ("area_id", "ts", "source")) -> DataFrame:
-    """Insert or update by key, never deleting; the latest incoming row wins whole.
-
-    The winner per key is ``max_by`` over (landing order, line_no), an
-    aggregation with a map-side partial step.
-    """
+def latest_rows(incoming: DataFrame, key: Sequence[str] = ("area_id", "ts", "source")) -> DataFrame:
+    """Per key the whole row that landed last, by (landing order, line_no)."""
     order = F.struct(*[F.col(c) for c in (*BATCH_ORDER, "line_no")])
     winners = incoming.groupBy(*key).agg(F.max_by(F.struct(*MEASURE_COLUMNS), order).alias("_row"))
-    winners = winners.select(*key, *[F.col(f"_row.{m}").alias(m) for m in MEASURE_COLUMNS])
-    survivors = target.distinct().join(winners.select(*key), list(key), "left_anti")
-    return survivors.unionByName(winners.select(*DEMAND_COLUMNS))
+    return winners.select(*key, *[F.col(f"_row.{m}").alias(m) for m in MEASURE_COLUMNS]).select(*DEMAND_COLUMNS)
+
+
+def upsert_rows(target: DataFrame, incoming: DataFrame, key: Sequence[str] = ("area_id", "ts", "source")) -> DataFrame:
+    """Insert or update by key, never deleting; the latest incoming row wins whole."""
+    untouched = target.select(*DEMAND_COLUMNS).join(incoming.select(*key), list(key), "left_anti").select(*DEMAND_COLUMNS)
+    return untouched.distinct().unionByName(latest_rows(incoming, key))
 
 
 def upsert_counts(target: DataFrame, incoming: DataFrame, key: Sequence[str] = ("area_id", "ts", "source")) -> DataFrame:
@@ -161,15 +165,14 @@ def batch_log_refusals(batches: DataFrame) -> DataFrame:
     aggs = [F.max(F.coalesce(test, F.lit(False))).alias(name) for name, test in rules.items()]
     monthly_month = F.when(F.col("source") == "monthly", month_start("ts"))
     agg = batches.groupBy("batch_id").agg(
-        F.min("source").alias("_src_lo"),
-        F.max("source").alias("_src_hi"),
+        *[F.bool_or(F.col("source") == s).alias(f"_{s}") for s in SOURCE_RANKS],
         F.min(monthly_month).alias("_m_lo"),
         F.max(monthly_month).alias("_m_hi"),
         *aggs,
     )
     reason = (
         F.when(F.col("unknown_source"), "unknown_source")
-        .when(F.col("_src_lo") != F.col("_src_hi"), "mixed_source")
+        .when(F.col("_monthly") & F.col("_daily"), "mixed_source")
         .when(F.col("demand_null"), "demand_null")
         .when(F.col("negative_measure"), "negative_measure")
         .when(F.col("_m_lo") != F.col("_m_hi"), "multi_month")
@@ -182,8 +185,8 @@ def apply_batch_log(target: DataFrame, batches: DataFrame) -> tuple[DataFrame, D
     """End state of applying every batch in landing order, and the per-batch verdicts."""
     verdicts = batch_log_refusals(batches)
     refused = verdicts.where(F.col("reason").isNotNull()).select("batch_id")
-    accepted = batches.join(refused, "batch_id", "left_anti")
-    monthly = accepted.where(F.col("source") == "monthly")
-    daily = accepted.where(F.col("source") == "daily")
-    after_monthly, _ = replace_scopes(target, monthly, "monthly", "month")
-    return upsert_rows(after_monthly, daily), verdicts
+    monthly = batches.where(F.col("source") == "monthly")
+    daily = batches.where(F.col("source") == "daily").join(refused, "batch_id", "left_anti")
+    # The tracks don't touch each other's rows, so what both leave alone is made distinct once.
+    new_months, kept = newest_publications(monthly, "monthly", "month", refused)
+    return upsert_rows(outside_scopes(target, kept, "monthly", "month"), daily).unionByName(new_months), verdicts

@@ -53,12 +53,16 @@ def applied_monthly_files(frame: DataFrame) -> DataFrame:
     )
 
 
-def monthly_archive_load(target: DataFrame, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Final demand table after loading the monthly archive, and the kept scopes."""
+def monthly_archive_rows(frame: DataFrame) -> DataFrame:
+    """Rows of every loadable monthly file, each file being one batch."""
     ok = monthly_load_verdicts(frame).where(F.col("load_reason").isNull())
     rows = ok.select("path", "area_id", "modified_at", F.inline("lines_out")).withColumn("batch_id", F.col("path"))
-    rows = rows.select("batch_id", "path", "modified_at", "line_no", "area_id", "ts", *MEASURE_COLUMNS)
-    return B.replace_scopes(target, rows, "monthly", "month")
+    return rows.select("batch_id", "path", "modified_at", "line_no", "area_id", "ts", *MEASURE_COLUMNS)
+
+
+def monthly_archive_load(target: DataFrame, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Final demand table after loading the monthly archive, and the kept scopes."""
+    return B.replace_scopes(target, monthly_archive_rows(frame), "monthly", "month")
 
 
 def daily_capture_upsert(target: DataFrame, frame: DataFrame) -> DataFrame:
@@ -223,6 +227,7 @@ __all__ = [
     "curtailment_share",
     "daily_capture_upsert",
     "monthly_archive_load",
+    "monthly_archive_rows",
     "monthly_load_verdicts",
     "replace_span",
     "weather_json_load",

@@ -49,18 +49,17 @@ REPLACE_MONTH_SQL = _replace_sql("monthly", "month")
 REPLACE_DAY_SQL = _replace_sql("daily", "day")
 
 
-def _accepted(spark: SparkSession, folder: str, source: str, grain: str) -> DataFrame:
-    rows = _batches(spark, folder).where(F.col("source") == source)
-    return rows.join(B.multi_scope_batches(rows, grain), "batch_id", "left_anti")
+def _track(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    return _batches(spark, folder).where(F.col("source") == source)
 
 
 def _replace(spark: SparkSession, folder: str, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
-    return B.replace_scopes(_target(spark, folder), _accepted(spark, folder, source, grain), source, grain)
+    return B.replace_scopes(_target(spark, folder), _track(spark, folder, source), source, grain)
 
 
 def store_months(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Replace months of the monthly track stored at ``table``, rewriting only area-months with a batch."""
-    write_area_months(B.newest_publications(_accepted(spark, folder, "monthly", "month"), "monthly", "month")[0], table)
+    write_area_months(B.newest_publications(_track(spark, folder, "monthly"), "monthly", "month")[0], table)
     return read_area_months(spark, table)
 
 
@@ -77,9 +76,9 @@ def replace_day(spark: SparkSession, folder: str) -> DataFrame:
 def replace_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows deleted and inserted per replaced area-month."""
     target = _target(spark, folder)
-    accepted = _accepted(spark, folder, "monthly", "month")
-    _, kept = B.replace_scopes(target, accepted, "monthly", "month")
-    return B.scope_counts(target, accepted, kept, "monthly", "month")
+    rows = _track(spark, folder, "monthly")
+    _, kept = B.newest_publications(rows, "monthly", "month")
+    return B.scope_counts(target, rows, kept, "monthly", "month")
 
 
 UPSERT_BY_KEY_SQL = """

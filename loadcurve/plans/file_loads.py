@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.operators import file_loads, monthly_files
+from loadcurve.operators import batches, file_loads, monthly_files
+from loadcurve.operators.writers import read_area_months, write_area_months
 from loadcurve.plans import file_checks
 from loadcurve.session import materialize
 from loadcurve.sources.tables import read_table
@@ -42,6 +43,13 @@ def monthly_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     return final
 
 
+def store_archive_months(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load the landed monthly files into the track stored at ``table``, rewriting only area-months with a file."""
+    rows = file_loads.monthly_archive_rows(monthly_frame(spark, folder))
+    write_area_months(batches.newest_publications(rows, "monthly", "month")[0], table)
+    return read_area_months(spark, table)
+
+
 def monthly_archive_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per monthly file: loadable or the reason it is refused."""
     v = file_loads.monthly_load_verdicts(monthly_frame(spark, folder))
@@ -55,14 +63,9 @@ def monthly_archive_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_archive_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows deleted and inserted per replaced area-month."""
-    from loadcurve.operators import batches
-
-    target = read_table(spark, folder, "demand_store")
-    frame = monthly_frame(spark, folder)
-    ok = file_loads.monthly_load_verdicts(frame).where(F.col("load_reason").isNull())
-    rows = ok.select("path", "area_id", "modified_at", F.inline("lines_out")).withColumn("batch_id", F.col("path"))
-    _, kept = file_loads.monthly_archive_load(target, frame)
-    return batches.scope_counts(target, rows, kept, "monthly", "month")
+    rows = file_loads.monthly_archive_rows(monthly_frame(spark, folder))
+    _, kept = batches.newest_publications(rows, "monthly", "month")
+    return batches.scope_counts(read_table(spark, folder, "demand_store"), rows, kept, "monthly", "month")
 
 
 def daily_capture_upsert(spark: SparkSession, folder: str) -> DataFrame:

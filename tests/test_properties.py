@@ -49,8 +49,7 @@ def test_loading_twice_equals_loading_once(spark, sf001):
 def test_replace_leaves_other_scopes_alone(spark, sf001):
     target = read_table(spark, sf001, "demand_store").distinct()
     rows = read_table(spark, sf001, "demand_batches").where(F.col("source") == "monthly")
-    accepted = rows.join(batches.multi_scope_batches(rows, "month"), "batch_id", "left_anti")
-    final, kept = batches.replace_scopes(target, accepted, "monthly", "month")
+    final, kept = batches.replace_scopes(target, rows, "monthly", "month")
     scope = batches.scope_start("month")
     hit = kept.select("area_id", "_scope")
     untouched_before = target.withColumn("_scope", scope).join(hit, ["area_id", "_scope"], "left_anti").drop("_scope")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.operators.writers import write_area_months
-from loadcurve.plans import batch_loads
+from loadcurve.plans import batch_loads, file_loads
 from loadcurve.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_folder, rows_of_spark
 
@@ -17,7 +18,14 @@ def files(root):
     return found
 
 
-def test_only_covered_months_are_rewritten(spark, tmp_path):
+@pytest.mark.parametrize(
+    "store, counts, load",
+    [
+        (batch_loads.store_months, batch_loads.replace_month_counts, batch_loads.replace_month),
+        (file_loads.store_archive_months, file_loads.monthly_archive_counts, file_loads.monthly_archive_load),
+    ],
+)
+def test_only_covered_months_are_rewritten(spark, tmp_path, store, counts, load):
     folder = data_folder("odd")
     table = tmp_path / "monthly"
     stored = read_table(spark, folder, "demand_store").where("source = 'monthly'").distinct()
@@ -25,15 +33,15 @@ def test_only_covered_months_are_rewritten(spark, tmp_path):
     other = stored.limit(1).withColumn("ts", F.lit("1999-01-01 00:00:00").cast("timestamp_ntz"))
     write_area_months(stored.unionByName(other), str(table))
     before = files(table)
-    final = batch_loads.store_months(spark, folder, str(table))
+    final = store(spark, folder, str(table))
     after = files(table)
 
     covered = {
         f"area_id={r['area_id']}/month={r['scope_start']:%Y-%m}"
-        for r in batch_loads.replace_month_counts(spark, folder).collect()
+        for r in counts(spark, folder).collect()
     }
     assert covered and set(before) - covered
     assert all(before[scope] == after[scope] for scope in set(before) - covered)
     assert all(before.get(scope) != after[scope] for scope in covered)
-    expected = batch_loads.replace_month(spark, folder).where("source = 'monthly'").unionByName(other)
+    expected = load(spark, folder).where("source = 'monthly'").unionByName(other)
     assert_same_rows(rows_of_spark(final), rows_of_spark(expected))

@@ -4,7 +4,8 @@ Text nodes that share a root-to-leaf tag path play the same part in a page.
 Each path gets the text length and punctuation of its nodes; long, punctuated
 paths are prose, short ones are links and labels. Smoothed over neighbouring
 nodes and set against the page's own mean, the ratio selects the nodes that
-mark the content, and the element holding them gives the whole article.
+mark the content, and the element holding them gives the whole article. Outside
+it, a page without an article element loses only blocks that are nothing but links.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ TAG = re.compile(
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
+HEADING = re.compile(r"/h[1-6](?:/|$)")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡«»\"“”]")
 
 # Elements whose text is never part of an article.
@@ -45,42 +48,52 @@ CONTAINERS = frozenset("article main section div body table td html".split())
 
 
 class _Element:
-    __slots__ = ("name", "parent", "path", "skipped", "article")
+    __slots__ = ("name", "parent", "path", "skipped", "article", "linked")
 
     def __init__(self, name: str, parent: "_Element | None", attributes: str = ""):
         self.name, self.parent = name, parent
         self.path = f"{parent.path}/{name}" if parent else name
         self.article = name in ("article", "main") or bool(parent and parent.article)
+        # A block inside a link counts as text, so that a link without an end tag hides nothing; so do headings and named places.
+        link = name == "a" and (not attributes.strip() or bool(LINK.search(attributes))) and not HEADING.search(self.path)
+        self.linked = name not in BLOCKS and (link or bool(parent and parent.linked))
         self.skipped = bool(parent and parent.skipped) or name in SKIPPED or (name == "header" and not self.article)
         if not self.skipped and attributes and name not in ("html", "body"):
             named = " ".join(filter(None, (x for m in NAMED.findall(attributes) for x in m)))
             self.skipped = bool(named and PARTS.search(named)) or bool(HIDDEN.search(attributes))
 
 
-def text_blocks(html: str) -> list[tuple[_Element, str]]:
-    """The page's text outside menus, forms and the like, one entry per block, with its element."""
-    blocks: list[tuple[_Element, str]] = []
+def text_blocks(html: str) -> list[tuple[_Element, str, bool]]:
+    """The page's text outside menus, forms and the like, one entry per block: its element, the text, and
+    whether any word of it stands outside links."""
+    blocks: list[tuple[_Element, str, bool]] = []
     parts: list[str] = []
     here = owner = _Element("html", None)
+    worded = False
+
+    def add(text: str) -> None:
+        nonlocal owner, worded
+        if not parts:
+            owner, worded = here, False
+        parts.append(text)
+        worded = worded or (not here.linked and any(map(str.isalnum, unescape(text))))
 
     def flush() -> None:
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            blocks.append((owner, text))
+            blocks.append((owner, text, worded))
         parts.clear()
 
     at = 0
     while tag := TAG.search(html, at):
         if tag.start() > at and not here.skipped:
-            if not parts:
-                owner = here
-            parts.append(html[at : tag.start()])
+            add(html[at : tag.start()])
         at = tag.end()
         if not tag[2]:
             continue
         name = tag[2].lower()
         if name in BLOCKS:
             flush()
-        elif name in ("br", "td", "th"):
+        elif parts and name in ("br", "td", "th"):
             parts.append(" ")
         if tag[1]:
             found = here
@@ -101,55 +114,80 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
             if not tag[3].endswith("/"):
                 here = _Element(name, here, tag[3])
     if at < len(html) and not here.skipped:
-        if not parts:
-            owner = here
-        parts.append(html[at:])
+        add(html[at:])
     flush()
     return blocks
 
 
+def _container(element: _Element) -> _Element:
+    while element.name not in CONTAINERS:
+        element = element.parent
+    return element
+
+
+def _content_element(blocks: list[tuple[_Element, str, bool]], marked: list[_Element]) -> _Element:
+    """The smallest container of all ``marked`` elements and of the headings and short blocks beside them."""
+    held: dict[_Element, int] = {}
+    for element in marked:
+        while element:
+            held[element] = held.get(element, 0) + 1
+            element = element.parent
+    chosen = max((e for e, n in held.items() if n == len(marked) and e.name in CONTAINERS), key=lambda e: e.path.count("/"))
+    homes = {_container(element) for element, _, worded in blocks if worded}
+    outer = chosen
+    while outer := outer.parent:
+        if outer in homes:
+            chosen = outer
+    return chosen
+
+
 def main_text(html: str | None, share: float = 0.5) -> str:
     """The article of a page, its blocks joined by newlines; empty if there is none.
 
     ``share`` is the part of the page's mean ratio that a node needs to mark
     content. Character references are decoded and white space inside a block
     becomes one space. Every block of the chosen element stays, short ones too.
+    An article element that has most of the content is taken alone. On other pages
+    all headings and texts stay, and only lists of links apart from the content go.
     """
     blocks = text_blocks(html or "")
     if not blocks:
         return ""
     totals: dict[str, list[int]] = {}
-    for element, text in blocks:
+    for element, text, _ in blocks:
         seen = totals.setdefault(element.path, [0, 0, 0])
         seen[0] += len(text)
         seen[1] += len(PUNCTUATION.findall(text))
         seen[2] += 1
     ratio = {path: (chars + 10 * marks) / nodes for path, (chars, marks, nodes) in totals.items()}
-    raw = [ratio[element.path] for element, _ in blocks]
+    raw = [ratio[element.path] for element, *_ in blocks]
     padded = [raw[0], *raw, raw[-1]]
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(padded, raw, padded[2:])]
     least = share * sum(smooth) / len(smooth)
     weight: dict[_Element, int] = {}
-    for (element, text), score in zip(blocks, smooth):
+    for (element, text, _), score in zip(blocks, smooth):
         if score >= least:
             while element:
                 weight[element] = weight.get(element, 0) + len(text)
                 element = element.parent
     most = max(weight.values())
-    # Of the elements that hold most of the marked text, the innermost container; an article is taken whole.
+    # The innermost container of most of the marked text shows whether an article has it; that is taken whole.
     chosen = max((e for e, n in weight.items() if n >= 0.8 * most and e.name in CONTAINERS), key=lambda e: e.path.count("/"))
     outer = chosen
     while outer:
         if outer.name in ("article", "main"):
             chosen = outer
         outer = outer.parent
+    if not chosen.article:
+        marked = [element for (element, _, worded), score in zip(blocks, smooth) if worded and score >= least]
+        chosen = _content_element(blocks, marked or [element for element, *_ in blocks])
 
     def inside(element: _Element | None) -> bool:
         while element and element is not chosen:
             element = element.parent
         return element is chosen
 
-    return "\n".join(text for element, text in blocks if inside(element))
+    return "\n".join(text for element, text, worded in blocks if inside(element) or (worded and not chosen.article))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

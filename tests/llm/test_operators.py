@@ -200,6 +200,21 @@ def test_main_text_without_page_furniture():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_of_pages_without_an_article_element():
+    long = "<p>A sentence, with a comma, and an end.</p>" * 12
+    menu = "<div><a href='/'>Home</a> | <a href=/n>News</a></div>"
+    body = "\n".join(["A sentence, with a comma, and an end."] * 12)
+    post = f"<body>{menu}<div id=post><h1><a href=/t>Title</a></h1><p>Lead.</p><div class=body>{long}</div><ul><li><a href=/s>Source</a></ul></div>"
+    assert html_text.main_text(post) == f"Title\nLead.\n{body}\nSource"
+    nested = f"<body>{menu}<div><div><h2>Title</h2></div><div>By <a href=/a>Ann</a></div><div><div>{long}</div></div></div>"
+    assert html_text.main_text(nested) == f"Title\nBy Ann\n{body}"
+    sections = f"<body>{menu}<div><section><h2>One</h2>{long}</section><section><h2>Two</h2><p>Short.</p></section></div><table><tr><td>Last<td>row</table>"
+    assert html_text.main_text(sections) == f"One\n{body}\nTwo\nShort.\nLast row"
+    unclosed = f"<body>{menu}<div><a href=/t>Open<p>Lead.</p><div>{long}</div></div>"
+    assert html_text.main_text(unclosed).endswith(f"Lead.\n{body}")
+    assert html_text.main_text("<p><a href='/'>Home</a>") == "Home"
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(0, 0.2, (600, 8)).round(1)

@@ -38,7 +38,8 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 10, precision: int
     spread = lines.groupBy(*KEY).agg(
         F.count("*").alias("n"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"),
-        F.min(F.struct("doc_id", "place")).alias("first"),
+        # A row without an id loses nothing, so its copy can't stand for the others.
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "place"))).alias("first"),
     )
     spread = materialize(spread.where(F.col("n") >= min_sites))
     # Three standard errors of a sketch with 2 ** precision registers, and one site for rounding.
@@ -54,7 +55,7 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 10, precision: int
     )
     wide = spread.where(F.col("sites") - min_sites > margin).select(*KEY, "first")
     wide = wide.unionAll(near.join(exact, KEY, "left_semi").select(*KEY, "first"))
-    repeats = lines.join(wide, KEY).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place")))
+    repeats = lines.join(wide, KEY).where(F.col("doc_id").isNotNull() & ~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
     return repeats.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
@@ -63,7 +64,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, precision: int
 
     Needs ``doc_id``, ``text`` and ``source`` (the site; NULL counts as one more
     site). Lines are compared without outer spaces, and blank ones are kept. The
-    first copy of a line, in order of ``doc_id`` and place, stays where it is.
+    first copy of a line in a row with a ``doc_id``, in order of that and place, stays.
     Adds ``n_lines`` and ``n_removed``; other columns pass through, and a text
     without such lines is left exactly as it was, NULL included. Rows without a
     ``doc_id`` lose nothing. Repeated rows of a ``doc_id`` lose the same places.

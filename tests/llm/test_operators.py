@@ -189,6 +189,14 @@ def test_lines_of_many_sites_stay_once(spark):
     assert all(r.n_removed == 0 for r in line_dedup.remove_boilerplate(frame, min_sites=8).collect())
 
 
+def test_a_row_without_an_id_does_not_keep_a_repeated_line_in_others(spark):
+    rows = [(i, f"header\nown {i}", f"s{i}") for i in range(6)] + [(None, "header\nlast", "s9"), (None, "header\nlast", "s8")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [(r.doc_id, r.text) for r in line_dedup.remove_boilerplate(frame, min_sites=5).collect()]
+    expected = [(0, "header\nown 0")] + [(i, f"own {i}") for i in range(1, 6)] + [(None, "header\nlast")] * 2
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_main_text_without_page_furniture():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies, as others do.</div><article><h1>Fish &amp;  chips</h1><p><b>One,

@@ -4,6 +4,7 @@ One automaton holds every run of words of all templates. Reading a text word
 by word, it knows at each word the longest run ending there that some template
 contains. Long runs that follow each other in the same order as in a template
 are chained, so a notice with a changed name or a missing word is still found.
+The words that tell a licence from its relatives, such as its version, must be there.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_FOLD).split()
 
 
+def _holds(words: list[bytes], phrase: list[bytes]) -> bool:
+    """Whether a phrase stands among words; a number may follow a v, as in v2."""
+    plain = [w[1:] if w[:1] == b"v" and w[1:].isdigit() else w for w in words]
+    return any(plain[i : i + len(phrase)] == phrase for i in range(len(plain)))
+
+
 @dataclass
 class _State:
     length: int = 0
@@ -35,6 +42,15 @@ class _State:
     phrases: list[tuple[int, int]] = field(default_factory=list)  # (words, phrase) that end every run here
 
 
+@dataclass
+class _Chain:
+    first: int  # place of the first word in the template
+    end: int  # last word in the text
+    last: int  # and its place in the template
+    words: int
+    runs: list[tuple[int, int]] = field(default_factory=list)  # first and last word of each in the text
+
+
 class LicenseScanner:
     """Finds phrases and template spans; ``min_run`` is the shortest run that can join a chain,
     ``max_gap`` the most words left out between two runs, ``coverage`` the share of a template that counts as found."""
@@ -42,7 +58,8 @@ class LicenseScanner:
     def __init__(self, phrases=PHRASES, notices=NOTICES, min_run: int = 3, max_gap: int = 8, coverage: float = 0.8):
         self.min_run, self.max_gap, self.coverage = min_run, max_gap, coverage
         self.labels = list(phrases.values())
-        self.notices = [(label, split_words(text.encode())) for label, text in notices]
+        self.notices = [(label, split_words(text.encode())) for label, text, *_ in notices]
+        self.needed = [[split_words(phrase.encode()) for phrase in needed] for _, _, *needed in notices]
         self.states = [_State()]
         texts = [words for _, words in self.notices]
         phrase_words = [split_words(p.encode()) for p in phrases]
@@ -125,40 +142,57 @@ class LicenseScanner:
                 if size <= length:
                     places.append((self.labels[phrase], i - size + 1))
         close(before)
-        return len(words), places, self._spans(runs)
-
-    def _spans(self, runs: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chain runs that follow each other in text and template alike; keep well-covered templates."""
-        open_chains: dict[int, list[list[int]]] = {}
-        spans = []
-
-        def finish(template: int, chain: list[int]) -> None:
-            share = chain[3] / len(self.notices[template][1])
-            if share >= self.coverage:
-                spans.append((self.notices[template][0], chain[0], chain[1], share))
+        return len(words), places, self._spans(words, runs)
+
+    def _spans(self, words: list[bytes], runs: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
+        """Chain runs that follow each other in text and template alike; keep well-covered templates.
+
+        A template goes if templates with more words found match most of the same words of the text.
+        """
+        open_chains: dict[int, list[_Chain]] = {}
+        covered: list[tuple[int, float, int, _Chain]] = []
+
+        def finish(template: int, chain: _Chain) -> None:
+            size = len(self.notices[template][1])
+            share = chain.words / size
+            if share < self.coverage:
+                return
+            # The words that stand where the whole template would.
+            there = words[max(0, chain.runs[0][0] - chain.first) : chain.end + size - chain.last]
+            if all(_holds(there, phrase) for phrase in self.needed[template]):
+                covered.append((chain.words, share, template, chain))
 
         for template, start, place, length in sorted(runs, key=lambda r: (r[1], -r[3], r[0], r[2])):
             alive = []
             for chain in open_chains.get(template, []):
-                if start - chain[1] - 1 > self.max_gap:
+                if start - chain.end - 1 > self.max_gap:
                     finish(template, chain)
                 else:
                     alive.append(chain)
+            end, last = start + length - 1, place + length - 1
             best = max(
-                (c for c in alive if c[1] < start + length - 1 and 0 < place + length - 1 - c[2] and place - c[2] - 1 <= self.max_gap),
-                key=lambda c: c[3],
+                (c for c in alive if c.end < end and c.last < last and place - c.last - 1 <= self.max_gap),
+                key=lambda c: c.words,
                 default=None,
             )
-            end, last = start + length - 1, place + length - 1
             if best:
-                best[3] += min(length, end - best[1], last - best[2])
-                best[1], best[2] = end, last
+                best.words += min(length, end - best.end, last - best.last)
+                best.end, best.last = end, last
             else:
-                alive.append([start, end, last, length])
+                best = _Chain(place, end, last, length)
+                alive.append(best)
+            best.runs.append((start, end))
             open_chains[template] = alive
         for template, chains in open_chains.items():
             for chain in chains:
                 finish(template, chain)
+        spans = []
+        taken: set[int] = set()
+        for _, share, template, chain in sorted(covered, key=lambda c: (-c[0], -c[1], c[3].runs[0], c[2])):
+            matched = {i for start, end in chain.runs for i in range(start, end + 1)}
+            if 2 * len(matched & taken) <= len(matched):
+                taken |= matched
+                spans.append((self.notices[template][0], chain.runs[0][0], chain.end, share))
         return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
 
 

@@ -8,13 +8,16 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# The notices that licences ask to be put into files, and the usual one-line forms.
+# The notices that licences ask to be put into files, and the usual one-line forms. After label and text come the
+# phrases that tell the licence from its relatives; each must stand unbroken in the text.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "apache", "2"),
     (
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at",
+        "apache",
+        "2",
     ),
     ("MIT", "Released under the MIT License"),
     (
@@ -23,34 +26,65 @@ NOTICES = [
         "documentation files (the Software), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-3.0", "licensed under the GNU General Public License, version 3", "gnu general", "3"),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2", "gnu general", "2"),
     (
         "GPL-3.0",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "gnu general",
+        "3",
+    ),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+        "gnu general",
+        "2",
     ),
     (
         "LGPL-3.0",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
         "the Free Software Foundation, either version 3 of the License",
+        "lesser general",
+        "3",
+    ),
+    (
+        "LGPL-2.1",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation; either version 2.1 of the License",
+        "lesser general",
+        "2 1",
+    ),
+    (
+        "LGPL-2.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by "
+        "the Free Software Foundation; either version 2 of the License",
+        "library general",
+        "2",
     ),
     (
         "AGPL-3.0",
         "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
         "the Free Software Foundation, either version 3 of the License",
+        "affero general",
+        "3",
     ),
     (
         "BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla", "2"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0", "by 4"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "by sa 4"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "by nc 4"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "attribution 4"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "attribution sharealike 4"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "attribution noncommercial 4"),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", "attribution noderivatives 4"),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "attribution noncommercial sharealike 4"),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "attribution noncommercial noderivatives 4"),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]

@@ -149,6 +149,29 @@ def test_licence_phrases_and_changed_notices():
     assert scanner.scan(None) == (0, [], [])
 
 
+def test_licence_notices_of_close_relatives():
+    scanner = license_scan.LicenseScanner()
+    labels = lambda text: [s[0] for s in scanner.scan(text.encode())[2]]
+    notice = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    for kind, version, label in [
+        ("General", "2", "GPL-2.0"),
+        ("General", "3", "GPL-3.0"),
+        ("Lesser General", "2.1", "LGPL-2.1"),
+        ("Lesser General", "3", "LGPL-3.0"),
+        ("Library General", "2", "LGPL-2.0"),
+        ("Affero General", "3", "AGPL-3.0"),
+    ]:
+        assert labels(notice.format("program", kind, version)) == labels(notice.format("fine library", kind, version)) == [label]
+    assert labels(notice.format("program", "General", "1")) == []
+    work = "This work is licensed under a Creative Commons {} 4.0 International License"
+    assert labels(work.format("Attribution-NonCommercial")) == ["CC-BY-NC-4.0"]
+    assert labels("Licensed under the Apache License, Version 2.0, or released under the MIT License") == ["Apache-2.0", "MIT"]
+    assert labels("This Source Code Form is subject to the terms of the Mozilla Public License, v2.0") == ["MPL-2.0"]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_chunked_encoding_equals_the_library(name):
     if "TOKENIZER_DIR" not in os.environ:

@@ -19,6 +19,16 @@ from loadcurve.session import prepare, work_dir
 from loadcurve.sources import read_table
 
 
+ROW = "__row"
+
+
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key in the column ROW, written so that a row has the same key whenever it is read."""
+    path = work_dir(spark, "keyed")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a letter, and fill in languages that are not known."""
     model = language_id.fit(docs.where(fold("doc_id", 4) != 2))
@@ -35,15 +45,24 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, radius=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Rows that repeat an id are documents of their own; those without one come last.
+    """
+    rows = with_row_keys(spark, docs)
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words=3, radius=2)
+    members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = members.groupBy("component_id").agg(F.min(order)[ROW].alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(first, "component_id").where(F.col(ROW) != F.col("first")).select(ROW)
+    return rows.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat ten or more consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that repeat ten or more consecutive words of a benchmark item, each row by its own text."""
+    rows = with_row_keys(spark, docs)
+    found = decontamination.contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

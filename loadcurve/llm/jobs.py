@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from loadcurve.llm import (
     bpe_chunks,
     decontamination,
+    exact_dedup,
     html_text,
     language_id,
     license_scan,
     line_dedup,
+    phrases,
+    ranked_search,
     simhash,
     toxicity,
     vector_search,
@@ -127,3 +130,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of its group of equal texts."""
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"), support=30, longest=4, top=2000)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)

@@ -31,7 +31,7 @@ _PLAIN = bytes.maketrans(
 )
 UNKNOWN = "und"
 # Text that one task takes in at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 # The bit table of candidates: 2 ** 28 bits are 32 MB.
 TABLE_BITS = 28
 # Bytes of partial counts that a mining task gets to see, and how many a byte of text leads to.
@@ -122,10 +122,15 @@ def _mine(texts: DataFrame, support: int, longest: int, shards: int) -> np.ndarr
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for block in _blocks(batches, BLOCK_BYTES):
-            levels = [level[:2] for lang, held in block.items() for level in Phrases(lang, held).levels(longest)]
+            levels = [
+                (hashes, np.minimum(counts, support).astype(np.uint16))
+                for lang, held in block.items()
+                for hashes, counts, _ in Phrases(lang, held).levels(longest)
+            ]
             hashes, counts = (np.concatenate(c) for c in zip(*levels))
+            del levels
             order = np.argsort(hashes)
-            hashes, counts = hashes[order], np.minimum(counts[order], support).astype(np.uint16)
+            hashes, counts = hashes[order], counts[order]
             part = hashes >> np.uint64(64 - part_bits)
             rest = (hashes >> np.uint64(32 - part_bits)).astype(np.uint32)
             cuts = np.searchsorted(part, np.arange((1 << part_bits) + 1))

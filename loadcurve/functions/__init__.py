@@ -10,6 +10,7 @@ from loadcurve.functions.text import (
     decoded_cleanly,
     file_lines,
     first_lines,
+    quoted_fields,
     split_fields,
     strip_fields,
     strip_unicode,
@@ -42,6 +43,7 @@ __all__ = [
     "next_month_start",
     "plain_decimal",
     "shift_minutes",
+    "quoted_fields",
     "split_fields",
     "strip_fields",
     "strip_unicode",

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Java's \s only becomes Unicode-aware under (?U); the C0 separators
 # U+001C..U+001F are also stripped, as Python's str.strip does.
 _EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# A field after its comma, and the inside and the rest of a quoted one.
+_FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 REPLACEMENT_CHAR = "�"
 
 
@@ -52,10 +55,28 @@ def strip_unicode(text: str | Column) -> Column:
 
 
 def split_fields(line: str | Column) -> Column:
-    """Comma-separated fields of a line, as written."""
+    """What stands between the commas of a line, as written, quotes included."""
     return F.split(_col(line), ",", -1)
 
 
+def quoted_fields(line: str | Column) -> Column:
+    """Comma-separated fields of a line in which quotes may hold a field together.
+
+    A field that begins with a quote ends at the next single one, and commas in
+    between belong to it; a doubled quote stands for one. Quotes elsewhere are
+    text, and a field whose quote is never closed ends with its line.
+    """
+    text = _col(line)
+    # The comma in front gives every match a character, so that empty fields are found too.
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+
+    return F.when(F.contains(text, F.lit('"')), F.transform(found, unquoted)).otherwise(split_fields(text))
+
+
 def strip_fields(line: str | Column) -> Column:
-    """Comma-separated fields of a line, each stripped of Unicode white space."""
-    return F.transform(split_fields(line), strip_unicode)
+    """Fields of a line, quoted ones included, each stripped of Unicode white space."""
+    return F.transform(quoted_fields(line), strip_unicode)

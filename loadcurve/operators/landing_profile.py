@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions import decode_cp932, decoded_cleanly, first_lines, split_fields, strip_unicode
+from loadcurve.functions import decode_cp932, decoded_cleanly, first_lines, quoted_fields, split_fields, strip_unicode
 from loadcurve.operators.daily_files import DATE_COLUMN, START_COLUMN
 from loadcurve.operators.monthly_files import HEADER_LINE
 from loadcurve.operators.weather_files import parse_local_time
@@ -94,7 +94,7 @@ def line_times(frame: DataFrame, header_line: Column, date_column: str, time_col
 
     below = F.slice("lines", header_line + 1, F.greatest(F.size("lines") - header_line, F.lit(0)))
     rows = frame.select(place(date_column).alias("date"), place(time_column).alias("time"), F.explode(below).alias("line"))
-    cells = [F.coalesce(strip_unicode(cell(split_fields("line"), F.col(c))), F.lit("")) for c in ("date", "time")]
+    cells = [F.coalesce(strip_unicode(cell(quoted_fields("line"), F.col(c))), F.lit("")) for c in ("date", "time")]
     return rows.select(F.concat_ws(" ", *cells).alias("raw"))
 
 

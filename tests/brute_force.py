@@ -6,6 +6,7 @@ Python's own codecs and string methods, sharing no code with the library.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 import re
@@ -35,6 +36,10 @@ def lines_of(text):
     return [x[:-1] if x.endswith("\r") else x for x in text.split("\n")]
 
 
+def cells_of(line):
+    return next(csv.reader([line]), None) or [""]
+
+
 def cp932(content):
     try:
         return content.decode("cp932")
@@ -74,7 +79,7 @@ def daily_parse(row):
         return out
     out["decodes"] = True
     lines = lines_of(text)
-    cells = [[c.strip() for c in line.split(",")] for line in lines]
+    cells = [[c.strip() for c in cells_of(line)] for line in lines]
     out["lines"], out["cells"] = lines, cells
     hl = None
     for i, f in enumerate(cells[:10]):
@@ -168,7 +173,7 @@ def monthly_parse(row, extra=()):
         return out
     out["decodes"] = True
     lines = lines_of(text)
-    cells = [[c.strip() for c in line.split(",")] for line in lines]
+    cells = [[c.strip() for c in cells_of(line)] for line in lines]
     header = cells[1] if len(cells) >= 2 else None
     out["header"] = header
     out["missing"] = [c for c in REQUIRED if header is None or c not in header]

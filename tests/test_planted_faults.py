@@ -5,16 +5,22 @@ All files and rows here are made up for the tests.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from loadcurve.functions import quoted_fields
 from loadcurve.operators import daily_files, file_loads, monthly_files, registry, weather_files
 from loadcurve.operators.correlation import pearson
 from loadcurve.operators.precedence import resolve_sources
 from loadcurve.operators.profiles import daily_peak_times
 from loadcurve.session import prepare
+from loadcurve.sources.tables import landed_files
+from tests.conftest import data_folder
 
 LANDED = "path string, feed string, modified_at timestamp_ntz, length bigint, content binary"
 T0 = dt.datetime(2026, 8, 3, 1, 0)
@@ -108,44 +114,76 @@ def test_daily_one_change_verdicts(prepared):
     assert got["empty"] == ("halt", "encoding", None)
 
 
-MONTHLY_HEADER = ["DATE", "TIME", "エリア需要", "太陽光発電実績", "風力発電実績", "合計"]
-# Made up for the tests: round figures, wind counting up by one.
-MONTHLY_ROWS = [["2025/11/7", "5:00", "900", "0", "41", "941"], ["2025/11/07", "05:30", "910", "0", "42", "952"]]
-
-
-def monthly_text(header=MONTHLY_HEADER, rows=MONTHLY_ROWS, drop=None):
-    keep = [i for i, h in enumerate(header) if h != drop]
-    lines = ["単位[MW平均]" + "," * (len(keep) - 1), ",".join(header[i] for i in keep)]
-    lines += [",".join(r[i] for i in keep) for r in rows]
-    lines.append("," * (len(keep) - 1))
-    return "\r\n".join(lines) + "\r\n"
-
-
-def monthly_frame(spark, cases):
-    files = [(f"demand_202511_{name}.csv", text.encode("cp932")) for name, text in cases.items()]
-    return monthly_files.monthly_frame(landed_rows(spark, files, "monthly"))
-
-
-def test_monthly_golden_and_one_change_files(prepared):
-    cases = {"golden": monthly_text(), "dashed": monthly_text(rows=[["2025-11-07", "0:00", "1", "0", "1", "2"]]),
-             "badtime": monthly_text(rows=[["2025/11/7", "24:00", "1", "0", "1", "2"]]),
-             "blankwind": monthly_text(rows=[["2025/11/7", "5:00", "900", "0", "", "900"]]),
-             "twomonths": monthly_text(rows=MONTHLY_ROWS + [["2025/12/1", "0:00", "800", "0", "50", "850"]])}
-    for col in MONTHLY_HEADER:
-        cases[f"no{MONTHLY_HEADER.index(col)}"] = monthly_text(drop=col)
-    frame = file_loads.monthly_load_verdicts(monthly_frame(prepared, cases))
-    got = {r["path"].rsplit("_", 1)[-1][:-4]: r for r in frame.collect()}
-    g = got["golden"]
-    assert g["accepted"] and g["dropped_lines"] == 1 and g["load_reason"] is None
-    lines = g["lines_out"]
-    assert [x["ts"] for x in lines] == [dt.datetime(2025, 11, 7, 5, 0), dt.datetime(2025, 11, 7, 5, 30)]
-    assert [x["wind_solar_mw"] for x in lines] == [41.0, 42.0]
-    assert got["dashed"]["reason"] == "date_time" and got["badtime"]["reason"] == "date_time"
-    assert got["blankwind"]["accepted"] and got["blankwind"]["lines_out"][0]["wind_solar_mw"] is None
-    assert got["blankwind"]["load_reason"] == "table_rules"
-    assert got["twomonths"]["accepted"] and got["twomonths"]["load_reason"] == "multi_month"
-    for i, col in enumerate(MONTHLY_HEADER):
-        assert got[f"no{i}"]["reason"] == "missing_column" and got[f"no{i}"]["detail"] == col
+@pytest.fixture(scope="module")
+def published(prepared):
+    """The lines of a monthly file that loads without complaint, as lists of cells."""
+    files = landed_files(prepared, data_folder("sf0.001"), "monthly")
+    loadable = file_loads.monthly_load_verdicts(monthly_files.monthly_frame(files)).where("load_reason is null")
+    return [line.split(",") for line in bytes(loadable.orderBy("path").first()["content"]).decode("cp932").split("\r\n")]
+
+
+def reloaded(spark, published, edits):
+    """Load results of copies of a monthly file with single cells replaced: {name: {(line, column): new cell}}."""
+    files = []
+    for name, cells in edits.items():
+        lines = [list(line) for line in published]
+        for (line, column), new in cells.items():
+            lines[line - 1][published[1].index(column)] = new
+        files.append((f"demand_{name}.csv", "\r\n".join(map(",".join, lines)).encode("cp932")))
+    frame = file_loads.monthly_load_verdicts(monthly_files.monthly_frame(landed_rows(spark, files, "monthly")))
+    return {r["path"].rsplit("demand_", 1)[-1][:-4]: r for r in frame.collect()}
+
+
+def test_one_changed_cell_refuses_a_monthly_file(prepared, published):
+    date = published[9][published[1].index("DATE")]
+    year, month, day = date.split("/")
+    faults = {
+        "dashes": ({(10, "DATE"): date.replace("/", "-")}, "date_time", "10"),
+        "no such hour": ({(10, "TIME"): "24:00"}, "date_time", "10"),
+        "no wind": ({(10, "風力発電実績"): ""}, "table_rules", None),
+        "other month": ({(10, "DATE"): f"{year}/{int(month) % 12 + 1}/{day}"}, "multi_month", None),
+        "other period": ({(10, "DATE"): published[10][0], (10, "TIME"): published[10][1]}, "repeated_period", None),
+    }
+    for name in monthly_files.REQUIRED_COLUMNS:
+        faults[f"renamed {name}"] = ({(2, name): "?"}, "missing_column", name)
+    got = reloaded(prepared, published, {name: edit for name, (edit, _, _) in faults.items()})
+    assert {n: (r["load_reason"], r["detail"]) for n, r in got.items()} == {n: f[1:] for n, f in faults.items()}
+
+
+def test_quoted_cells_leave_other_columns_in_place(prepared, published):
+    """A figure with a thousands comma is quoted by spreadsheet programs."""
+    other = next(c for c in published[1] if c not in monthly_files.REQUIRED_COLUMNS)
+    edits = {
+        "plain": {},
+        "unused": {(10, other): '"1,900"', (11, other): '"a ""b"", c"'},
+        "header": {(2, other): '"x, y"', (2, "合計"): '"合計"'},
+        "demand": {(10, "エリア需要"): '"1,900"'},
+        "quoted": {(line, "エリア需要"): f'"{published[line - 1][published[1].index("エリア需要")]}"' for line in (10, 11)},
+    }
+    got = reloaded(prepared, published, edits)
+    plain = got["plain"]["lines_out"]
+    assert plain and all(got[name]["lines_out"] == plain for name in ("unused", "header", "quoted"))
+    changed = [(a, b) for a, b in zip(plain, got["demand"]["lines_out"]) if a != b]
+    assert len(changed) == 1 and changed[0][1].asDict() == {**changed[0][0].asDict(), "demand_mw": None}
+
+
+def test_quoted_cells_reach_the_demand_table(prepared):
+    quoted = daily_text(demand='"1500000"').replace(",800000,", ',"800,000",')
+    files = [(f"actuals_20251107_{n}.csv", t.encode("cp932")) for n, t in (("a", daily_text()), ("b", quoted))]
+    stored = prepared.createDataFrame([], DEMAND)
+    tables = [
+        file_loads.daily_capture_upsert(stored, daily_files.daily_frame(landed_rows(prepared, [f], "daily"))).orderBy("ts").collect()
+        for f in files
+    ]
+    assert len(tables[0]) == 47 and tables[0] == tables[1]
+
+
+@given(st.lists(st.text('ab ",', max_size=12), min_size=1, max_size=30))
+@settings(max_examples=15, deadline=None)
+def test_fields_are_split_as_csv_readers_do(prepared, lines):
+    frame = prepared.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = frame.select("i", quoted_fields("line").alias("fields")).orderBy("i").collect()
+    assert [r.fields for r in got] == [next(csv.reader([line]), None) or [""] for line in lines]
 
 
 def weather_json(hourly, **top):

@@ -142,6 +142,13 @@ def days_of_spans(spans: DataFrame, start: str, end: str) -> DataFrame:
     return spans.withColumn("_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
 
 
+def covered_days(frame: DataFrame) -> DataFrame:
+    """``area_id, ts``: every day that the span of a valid weather file touches, with or without rows."""
+    rows = loadable_weather_rows(frame)
+    spans = rows.groupBy("area_id", "path").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    return days_of_spans(spans, "_lo", "_hi").select("area_id", F.col("_day").cast("timestamp_ntz").alias("ts")).distinct()
+
+
 def newest_weather_files(frame: DataFrame) -> DataFrame:
     """The rows of each area's newest valid file."""
     rows = loadable_weather_rows(frame)

@@ -1,17 +1,14 @@
-"""Table writers: month-partitioned Parquet output and scoped rewrites.
+"""Month-partitioned Parquet output.
 
 Written tables are partitioned by ``month`` (``yyyy-MM``) so later reads of a
-time range prune whole folders. A demand track partitioned by area as well takes
-monthly loads that rewrite only the area-months they cover.
+time range prune whole folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.sources.tables import DEMAND_COLUMNS
-
 MONTH_COLUMN = "month"
 
 
@@ -39,26 +36,3 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, mode: str = "overwrite
     spark = df.sparkSession
     back = spark.read.option("basePath", path).parquet(path)
     return back.select(*columns)
-
-
-def write_area_months(rows: DataFrame, path: str) -> None:
-    """Replace the area-months that ``rows`` holds in a demand track stored by area and month.
-
-    Stored rows are not read and no other partition is touched, so a load
-    that was stopped is simply run again. An area-month is one small file.
-    """
-    (
-        rows.withColumn(MONTH_COLUMN, month_key("ts"))
-        .repartition("area_id", MONTH_COLUMN)
-        .sortWithinPartitions("area_id", MONTH_COLUMN, "ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("area_id", MONTH_COLUMN)
-        .parquet(path)
-    )
-
-
-def read_area_months(spark: SparkSession, path: str) -> DataFrame:
-    """A demand track stored by area and month."""
-    rows = spark.read.parquet(path).withColumn("area_id", F.col("area_id").cast("bigint"))
-    return rows.select(*DEMAND_COLUMNS)

@@ -1,7 +1,9 @@
 """Jobs applying the incoming demand batches to the stored demand table.
 
-Each returns the final table as a lazy DataFrame. ``store_months`` updates a
-monthly track kept by area and month in place, area-month by area-month.
+The loads change a demand table kept by area and month, rewriting only the
+area-months that a batch touches, and return the table. ``store`` is the folder of
+such a table and ``load`` the name under which a load that stopped is continued;
+without them, each job starts a new table from ``demand_store``.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators import batches as B
-from loadcurve.operators.writers import read_area_months, write_area_months
+from loadcurve.plans.stored_loads import load_demand
 from loadcurve.sources.tables import read_table
 
 
@@ -53,24 +55,26 @@ def _track(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return _batches(spark, folder).where(F.col("source") == source)
 
 
-def _replace(spark: SparkSession, folder: str, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
-    return B.replace_scopes(_target(spark, folder), _track(spark, folder, source), source, grain)
+def _replace(spark: SparkSession, folder: str, source: str, grain: str, store: str | None, load: str | None) -> DataFrame:
+    new_rows, kept = B.newest_publications(_track(spark, folder, source), source, grain)
+    return load_demand(
+        spark,
+        folder,
+        kept.select("area_id", F.col("_scope").alias("ts")),
+        lambda stored: B.outside_scopes(stored, kept, source, grain).unionByName(new_rows),
+        store,
+        load,
+    )
 
 
-def store_months(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Replace months of the monthly track stored at ``table``, rewriting only area-months with a batch."""
-    write_area_months(B.newest_publications(_track(spark, folder, "monthly"), "monthly", "month")[0], table)
-    return read_area_months(spark, table)
-
-
-def replace_month(spark: SparkSession, folder: str) -> DataFrame:
+def replace_month(spark: SparkSession, folder: str, store: str | None = None, load: str | None = None) -> DataFrame:
     """Replace whole months of the monthly track with the newest batch per area-month."""
-    return _replace(spark, folder, "monthly", "month")[0]
+    return _replace(spark, folder, "monthly", "month", store, load)
 
 
-def replace_day(spark: SparkSession, folder: str) -> DataFrame:
+def replace_day(spark: SparkSession, folder: str, store: str | None = None, load: str | None = None) -> DataFrame:
     """Replace whole days of the daily track with the newest batch per area and day."""
-    return _replace(spark, folder, "daily", "day")[0]
+    return _replace(spark, folder, "daily", "day", store, load)
 
 
 def replace_month_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,10 +149,18 @@ SELECT area_id, ts, 'daily', demand_mw, solar_mw, wind_mw, wind_solar_mw, supply
 """
 
 
-def batch_log_apply(spark: SparkSession, folder: str) -> DataFrame:
+def batch_log_apply(spark: SparkSession, folder: str, store: str | None = None, load: str | None = None) -> DataFrame:
     """Apply every incoming batch in landing order: monthly replaces, daily upserts."""
-    final, _ = B.apply_batch_log(_target(spark, folder), _batches(spark, folder))
-    return final
+    batches = _batches(spark, folder)
+    refused = B.batch_log_refusals(batches).where(F.col("reason").isNotNull())
+    return load_demand(
+        spark,
+        folder,
+        batches.join(refused, "batch_id", "left_anti").select("area_id", "ts"),
+        lambda stored: B.apply_batch_log(stored, batches)[0],
+        store,
+        load,
+    )
 
 
 def batch_log_refusals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs loading the landed raw files into the demand and weather tables, and exports.
 
-Each load validates every file first and returns the final table as a lazy
-DataFrame.
+Each load validates every file first and returns the final table. Monthly and
+weather files change a table kept by area and month in place; ``store`` and
+``load`` are those of ``stored_loads``.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators import batches, file_loads, monthly_files
-from loadcurve.operators.writers import read_area_months, write_area_months
 from loadcurve.plans import file_checks
+from loadcurve.plans.stored_loads import load_demand, load_weather
 from loadcurve.session import materialize
 from loadcurve.sources.tables import read_table
 
@@ -37,17 +38,18 @@ def weather_frame(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(file_checks.weather_frame(spark, folder).drop("content", "document"))
 
 
-def monthly_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_archive_load(spark: SparkSession, folder: str, store: str | None = None, load: str | None = None) -> DataFrame:
     """The demand table after loading every landed monthly file, newest valid file per area-month."""
-    final, _ = file_loads.monthly_archive_load(read_table(spark, folder, "demand_store"), monthly_frame(spark, folder))
-    return final
-
-
-def store_archive_months(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Load the landed monthly files into the track stored at ``table``, rewriting only area-months with a file."""
     rows = file_loads.monthly_archive_rows(monthly_frame(spark, folder))
-    write_area_months(batches.newest_publications(rows, "monthly", "month")[0], table)
-    return read_area_months(spark, table)
+    new_rows, kept = batches.newest_publications(rows, "monthly", "month")
+    return load_demand(
+        spark,
+        folder,
+        kept.select("area_id", F.col("_scope").alias("ts")),
+        lambda stored: batches.outside_scopes(stored, kept, "monthly", "month").unionByName(new_rows),
+        store,
+        load,
+    )
 
 
 def monthly_archive_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +75,12 @@ def daily_capture_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return file_loads.daily_capture_upsert(read_table(spark, folder, "demand_store"), daily_frame(spark, folder))
 
 
-def weather_json_load(spark: SparkSession, folder: str) -> DataFrame:
+def weather_json_load(spark: SparkSession, folder: str, store: str | None = None, load: str | None = None) -> DataFrame:
     """The weather table after applying every valid weather file in landing order."""
-    return file_loads.weather_json_load(read_table(spark, folder, "weather_store"), weather_frame(spark, folder))
+    frame = weather_frame(spark, folder)
+    return load_weather(
+        spark, folder, file_loads.covered_days(frame), lambda stored: file_loads.weather_json_load(stored, frame), store, load
+    )
 
 
 def weather_load_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Monthly loads into a stored track rewrite only the area-months they cover."""
+"""Loads into stored tables rewrite only the area-months they touch, and go on after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from loadcurve.operators.writers import write_area_months
+from loadcurve.operators import stores
 from loadcurve.plans import batch_loads, file_loads
-from loadcurve.sources.tables import read_table
+from loadcurve.sources.tables import DEMAND_COLUMNS, WEATHER_COLUMNS, read_table
 from tests.conftest import assert_same_rows, data_folder, rows_of_spark
 
 
@@ -19,29 +21,53 @@ def files(root):
 
 
 @pytest.mark.parametrize(
-    "store, counts, load",
+    "name, columns, load",
     [
-        (batch_loads.store_months, batch_loads.replace_month_counts, batch_loads.replace_month),
-        (file_loads.store_archive_months, file_loads.monthly_archive_counts, file_loads.monthly_archive_load),
+        ("demand_store", DEMAND_COLUMNS, batch_loads.replace_month),
+        ("demand_store", DEMAND_COLUMNS, batch_loads.replace_day),
+        ("demand_store", DEMAND_COLUMNS, batch_loads.batch_log_apply),
+        ("demand_store", DEMAND_COLUMNS, file_loads.monthly_archive_load),
+        ("weather_store", WEATHER_COLUMNS, file_loads.weather_json_load),
     ],
 )
-def test_only_covered_months_are_rewritten(spark, tmp_path, store, counts, load):
+def test_a_stopped_load_goes_on_and_rewrites_only_what_it_touches(spark, tmp_path, monkeypatch, name, columns, load):
     folder = data_folder("odd")
-    table = tmp_path / "monthly"
-    stored = read_table(spark, folder, "demand_store").where("source = 'monthly'").distinct()
-    # A month that no batch covers, made up for the test.
-    other = stored.limit(1).withColumn("ts", F.lit("1999-01-01 00:00:00").cast("timestamp_ntz"))
-    write_area_months(stored.unionByName(other), str(table))
-    before = files(table)
-    final = store(spark, folder, str(table))
-    after = files(table)
-
-    covered = {
-        f"area_id={r['area_id']}/month={r['scope_start']:%Y-%m}"
-        for r in counts(spark, folder).collect()
-    }
-    assert covered and set(before) - covered
-    assert all(before[scope] == after[scope] for scope in set(before) - covered)
-    assert all(before.get(scope) != after[scope] for scope in covered)
-    expected = load(spark, folder).where("source = 'monthly'").unionByName(other)
-    assert_same_rows(rows_of_spark(final), rows_of_spark(expected))
+    start = read_table(spark, folder, name).select(*columns)
+    # An area-month that no load covers, made up for the test.
+    other = start.limit(1).withColumn("ts", F.lit("1999-01-01 00:00:00").cast("timestamp_ntz"))
+    stores.create_store(start.unionByName(other), str(tmp_path))
+    before = files(tmp_path / "table")
+    expected = rows_of_spark(load(spark, folder).unionByName(other))
+
+    publish = stores._publish
+
+    def stopped(*args):
+        raise RuntimeError
+
+    monkeypatch.setattr(stores, "_publish", stopped)
+    with pytest.raises(RuntimeError):
+        load(spark, folder, str(tmp_path), "first")
+    assert files(tmp_path / "table") == before
+
+    # The second run must not compute anything again.
+    monkeypatch.setattr(stores, "_publish", publish)
+    monkeypatch.setattr(stores, "_stage", stopped)
+    assert_same_rows(rows_of_spark(load(spark, folder, str(tmp_path), "first")), expected)
+    after = files(tmp_path / "table")
+    staged = set(files(tmp_path / "staged" / "first"))
+    assert staged and set(before) - staged
+    assert all(before[scope] == after[scope] for scope in set(before) - staged)
+    assert all(before.get(scope) != after[scope] for scope in staged)
+
+    load(spark, folder, str(tmp_path), "first")
+    assert files(tmp_path / "table") == after
+
+
+def test_a_day_of_a_stored_table_reads_its_month_alone(spark, tmp_path):
+    start = read_table(spark, data_folder("odd"), "demand_store")
+    stores.create_store(start, str(tmp_path))
+    day = dt.datetime(2026, 7, 1)
+    rows = stores.read_store(spark, str(tmp_path), start=day, end=day + dt.timedelta(days=1))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "month#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert_same_rows(rows_of_spark(rows), rows_of_spark(start.distinct().where("to_date(ts) = '2026-07-01'")))

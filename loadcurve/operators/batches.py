@@ -144,6 +144,27 @@ def upsert_counts(target: DataFrame, incoming: DataFrame, key: Sequence[str] = (
     )
 
 
+def merge_columns(target: DataFrame, corrections: DataFrame, key: Sequence[str] = ("area_id", "ts", "source")) -> DataFrame:
+    """Apply rows that carry only some measures, in landing order, never deleting.
+
+    ``carried`` (array<string>) names the measures that a row of ``corrections``
+    sets, also to NULL; what the others hold is ignored. A stored row is taken as
+    the first correction of its key, one that carries everything, so each
+    measure is the last one carried. Measures of a new key that no row carries
+    are NULL.
+    """
+    order = F.struct(*[F.col(c) for c in (*BATCH_ORDER, "line_no")])
+    stored = target.select(*DEMAND_COLUMNS, F.array(*map(F.lit, MEASURE_COLUMNS)).alias("carried"))
+    rows = corrections.select(*DEMAND_COLUMNS, "carried", F.struct(F.lit(1).alias("later"), order.alias("landed")).alias("order"))
+    first = F.struct(F.lit(0).alias("later"), F.lit(None).cast(rows.schema["order"].dataType["landed"].dataType).alias("landed"))
+    last = [
+        # The measure is wrapped, as a carried NULL must win too.
+        F.max_by(F.struct(m), F.when(F.array_contains("carried", m), F.col("order")))[m].alias(m)
+        for m in MEASURE_COLUMNS
+    ]
+    return stored.withColumn("order", first).unionByName(rows).groupBy(*key).agg(*last).select(*DEMAND_COLUMNS)
+
+
 def batch_log_rules() -> dict[str, Column]:
     """Row tests refusing a batch of the batch log (true means the row is bad)."""
     c = F.col

@@ -86,15 +86,19 @@ def weekday_mean_excl_holiday(resolved: DataFrame, holidays: DataFrame, keys: Se
     )
 
 
-def single_day_audit(demand: DataFrame, day: dt.date, keys: Sequence[str] = ("area_id",)) -> DataFrame:
+def single_day_audit(
+    demand: DataFrame, day: dt.date, keys: Sequence[str] = ("area_id",), of_day: DataFrame | None = None
+) -> DataFrame:
     """Rows and values of one date for every series of ``demand``; an absent day gives zero counts.
 
     Only the rows of that day are resolved between the tracks; the rest of the
-    table just tells which series exist.
+    table just tells which series exist. ``of_day`` may give the rows of that day
+    where they can be read without the others.
     """
     start = dt.datetime.combine(day, dt.time())
     on_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))
-    counts = resolve_sources(demand.where(on_day), keys, measures=["demand_mw"]).groupBy(*keys).agg(
+    of_day = demand if of_day is None else of_day
+    counts = resolve_sources(of_day.where(on_day), keys, measures=["demand_mw"]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows_present"),
         F.count("demand_mw").alias("values_present"),
         F.avg("demand_mw").alias("avg_mw"),

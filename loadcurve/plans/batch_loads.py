@@ -166,3 +166,21 @@ def batch_log_apply(spark: SparkSession, folder: str, store: str | None = None,
 def batch_log_refusals(spark: SparkSession, folder: str) -> DataFrame:
     """Refused batches of the batch log with the reason."""
     return B.batch_log_refusals(_batches(spark, folder)).where(F.col("reason").isNotNull())
+
+
+def merge_corrections(
+    spark: SparkSession, folder: str, corrections: DataFrame, store: str | None = None, load: str | None = None
+) -> DataFrame:
+    """Merge partial corrections into the demand table, updating only the measures that each row carries.
+
+    ``corrections`` has the columns of ``demand_batches`` and ``carried``, the
+    names of the measures that the row sets.
+    """
+    return load_demand(
+        spark, folder, corrections.select("area_id", "ts"), lambda stored: B.merge_columns(stored, corrections), store, load
+    )
+
+
+def merge_correction_counts(spark: SparkSession, folder: str, corrections: DataFrame) -> DataFrame:
+    """Keys that partial corrections insert and update."""
+    return B.upsert_counts(_target(spark, folder), corrections)

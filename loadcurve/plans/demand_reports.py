@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import pairing, profiles, ramps
 from loadcurve.operators.precedence import distinct_weather, resolve_sources
+from loadcurve.operators.stores import read_store
 from loadcurve.plans.common_sql import RESOLVED_CTE, WEATHER_CTE
 from loadcurve.sources.tables import DEMAND_COLUMNS, read_table
 
 DEFAULT_DAY = dt.date(2026, 7, 30)
 
 
-def resolved_series(spark: SparkSession, folder: str) -> DataFrame:
-    return resolve_sources(read_table(spark, folder, "demand_store"))
+def demand_rows(
+    spark: SparkSession, folder: str, store: str | None = None, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """The rows of ``demand_store``, or those of a table kept by area and month, of which only the months asked for are read."""
+    if store is None:
+        return read_table(spark, folder, "demand_store")
+    return read_store(spark, store, start=start, end=end)
+
+
+def resolved_series(
+    spark: SparkSession, folder: str, store: str | None = None, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    return resolve_sources(demand_rows(spark, folder, store, start, end))
 
 
 def weather_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +47,11 @@ SELECT area_id, ts, source, demand_mw, solar_mw, wind_mw, wind_solar_mw, supply_
 """
 
 
-def source_precedence(spark: SparkSession, folder: str) -> DataFrame:
-    """The resolved series with all demand columns."""
-    return resolved_series(spark, folder).select(*DEMAND_COLUMNS)
+def source_precedence(
+    spark: SparkSession, folder: str, store: str | None = None, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """The resolved series with all demand columns; that of a stored table may be limited to a time range."""
+    return resolved_series(spark, folder, store, start, end).select(*DEMAND_COLUMNS)
 
 
 RESAMPLE_HOURLY_MEAN_SQL = f"""
@@ -60,10 +74,11 @@ ORDER BY area_id, ts
 """
 
 
-def period_slice(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+def period_slice(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY, store: str | None = None) -> DataFrame:
     """The resolved readings of one day for every area, in time order."""
     start = dt.datetime.combine(day, dt.time())
-    return profiles.period_slice(resolved_series(spark, folder), start, start + dt.timedelta(days=1))
+    end = start + dt.timedelta(days=1)
+    return profiles.period_slice(resolved_series(spark, folder, store, start, end), start, end)
 
 
 # --- joins with weather ------------------------------------------------------
@@ -217,9 +232,11 @@ FROM a LEFT JOIN s ON s.area_id = a.area_id GROUP BY a.area_id
 """
 
 
-def single_day_audit(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+def single_day_audit(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY, store: str | None = None) -> DataFrame:
     """One date audited for every area, with zero counts where it is absent."""
-    return profiles.single_day_audit(read_table(spark, folder, "demand_store"), day)
+    start = dt.datetime.combine(day, dt.time())
+    of_day = demand_rows(spark, folder, store, start, start + dt.timedelta(days=1))
+    return profiles.single_day_audit(demand_rows(spark, folder, store), day, of_day=of_day)
 
 
 WEEKDAY_THRESHOLD_COUNTS_SQL = f"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.operators import stores
-from loadcurve.plans import batch_loads, file_loads
+from loadcurve.plans import batch_loads, demand_reports, file_loads
 from loadcurve.sources.tables import DEMAND_COLUMNS, WEATHER_COLUMNS, read_table
 from tests.conftest import assert_same_rows, data_folder, rows_of_spark
 
@@ -63,11 +63,19 @@ def test_a_stopped_load_goes_on_and_rewrites_only_what_it_touches(spark, tmp_pat
     assert files(tmp_path / "table") == after
 
 
-def test_a_day_of_a_stored_table_reads_its_month_alone(spark, tmp_path):
-    start = read_table(spark, data_folder("odd"), "demand_store")
-    stores.create_store(start, str(tmp_path))
-    day = dt.datetime(2026, 7, 1)
-    rows = stores.read_store(spark, str(tmp_path), start=day, end=day + dt.timedelta(days=1))
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "month#" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert_same_rows(rows_of_spark(rows), rows_of_spark(start.distinct().where("to_date(ts) = '2026-07-01'")))
+def test_reports_of_one_day_read_its_month_alone(spark, tmp_path):
+    folder = data_folder("odd")
+    stores.create_store(read_table(spark, folder, "demand_store"), str(tmp_path))
+    day = dt.date(2026, 7, 1)
+    start = dt.datetime.combine(day, dt.time())
+    whole = demand_reports.source_precedence(spark, folder).where("to_date(ts) = '2026-07-01'")
+    pairs = [
+        (demand_reports.period_slice(spark, folder, day, str(tmp_path)), demand_reports.period_slice(spark, folder, day)),
+        (demand_reports.single_day_audit(spark, folder, day, str(tmp_path)), demand_reports.single_day_audit(spark, folder, day)),
+        (demand_reports.source_precedence(spark, folder, str(tmp_path), start, start + dt.timedelta(days=1)), whole),
+    ]
+    for stored, plain in pairs:
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+        assert any("month#" in f and ">= 2026-07" in f for f in filters), plan
+        assert_same_rows(rows_of_spark(stored), rows_of_spark(plain))

@@ -172,6 +172,23 @@ def valid_acks(acks: DataFrame, source: str = "daily") -> DataFrame:
     )
 
 
+def judge_acks(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every distinct request to acknowledge a gap, with ``reason`` NULL where the log may take it.
+
+    Requests are taken in order of ``acked_at``. One is refused as recoverable
+    while the day could still be fetched, else as a repeat if the log, or an
+    accepted request before it, holds the same area, date and source.
+    """
+    key = ["area_id", "gap_date", "source"]
+    recoverable = F.to_date("acked_at") < F.date_add(F.col("gap_date"), LOST_AFTER_DAYS)
+    rows = requests.select(*key, "acked_at").distinct().withColumn("_early", recoverable)
+    first = rows.where(~F.col("_early")).groupBy(*key).agg(F.min("acked_at").alias("_first"))
+    known = log.select(*key).distinct().withColumn("_known", F.lit(True))
+    repeat = F.col("_known").isNotNull() | (F.col("acked_at") > F.col("_first"))
+    reason = F.when(F.col("_early"), "recoverable").when(repeat, "repeat")
+    return rows.join(first, key, "left").join(known, key, "left").select(*key, "acked_at", reason.alias("reason"))
+
+
 def gap_state(age_days: Column) -> Column:
     return (
         F.when(age_days == 1, "recoverable")

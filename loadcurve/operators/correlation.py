@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions import hour_of_day, minute_of
@@ -101,6 +101,51 @@ def corr_by_hour_hourly_mean(resolved, weather, keys=("area_id",)) -> DataFrame:
     )
 
 
+def monthly_moments(resolved, weather, keys=("area_id",)) -> DataFrame:
+    """Counts, means and sums of squared deviations of hourly means per month and hour of day, with their r.
+
+    Unlike r itself, these can be merged over months (``merged_correlation``).
+    """
+    pairs = hourly_mean_pairs(resolved, weather, keys)
+    t, d = F.col("temperature_c"), F.col("demand_mw")
+    rows = pairs.groupBy(*keys, F.date_format("hour_ts", "yyyyMM").alias("month"), hour_of_day("hour_ts").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        # The mean and the deviations of a constant column are only exact if they aren't computed.
+        F.when(F.min(t) == F.max(t), F.min(t)).otherwise(F.avg(t)).alias("avg_temp_c"),
+        F.when(F.min(d) == F.max(d), F.min(d)).otherwise(F.avg(d)).alias("avg_demand_mw"),
+        F.when(F.min(t) == F.max(t), 0.0).otherwise(F.var_pop(t) * F.count(t)).alias("temp_ss"),
+        F.when(F.min(d) == F.max(d), 0.0).otherwise(F.var_pop(d) * F.count(d)).alias("demand_ss"),
+        F.when((F.min(t) == F.max(t)) | (F.min(d) == F.max(d)), 0.0).otherwise(F.covar_pop(t, d) * F.count(t)).alias("cross_ss"),
+    )
+    return rows.withColumn("pearson_r", _r_of_sums())
+
+
+def _r_of_sums() -> Column:
+    spread = F.sqrt(F.col("temp_ss")) * F.sqrt(F.col("demand_ss"))
+    return F.when((F.col("temp_ss") > 0) & (F.col("demand_ss") > 0), F.try_divide(F.col("cross_ss"), spread))
+
+
+def merged_correlation(moments: DataFrame, keys=("area_id",)) -> DataFrame:
+    """The result of ``corr_by_hour_hourly_mean`` from monthly moments alone."""
+    group = Window.partitionBy(*keys, "hour_of_day")
+
+    def mean(column: str) -> Column:
+        same = F.min(column).over(group) == F.max(column).over(group)
+        return F.when(same, F.col(column)).otherwise(F.sum(F.col("n") * F.col(column)).over(group) / F.sum("n").over(group))
+
+    rows = moments.withColumns({"_t": mean("avg_temp_c"), "_d": mean("avg_demand_mw")})
+    off_t, off_d = F.col("avg_temp_c") - F.col("_t"), F.col("avg_demand_mw") - F.col("_d")
+    merged = rows.groupBy(*keys, "hour_of_day").agg(
+        F.sum("n").alias("n"),
+        F.first("_t").alias("avg_temp_c"),
+        F.first("_d").alias("avg_demand_mw"),
+        F.sum(F.col("temp_ss") + F.col("n") * off_t * off_t).alias("temp_ss"),
+        F.sum(F.col("demand_ss") + F.col("n") * off_d * off_d).alias("demand_ss"),
+        F.sum(F.col("cross_ss") + F.col("n") * off_t * off_d).alias("cross_ss"),
+    )
+    return merged.select(*keys, "hour_of_day", "n", "avg_temp_c", "avg_demand_mw", _r_of_sums().alias("pearson_r"))
+
+
 def corr_grain_comparison(resolved, weather, keys=("area_id",)) -> DataFrame:
     """Pooled half-hour and on-the-hour correlations stacked with their grain label.
 
@@ -179,6 +224,8 @@ __all__ = [
     "corr_pooled_on_hour",
     "correlation_sign_check",
     "hourly_mean_pairs",
+    "merged_correlation",
+    "monthly_moments",
     "native_pairs",
     "pearson",
     "temperature_response",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators import checks
+from loadcurve.session import materialize, work_dir
 from loadcurve.sources.tables import DEMAND_COLUMNS, read_table
 
 
@@ -104,6 +105,36 @@ def gap_ack_audit(spark: SparkSession, folder: str) -> DataFrame:
     return checks.gap_ack_audit(read_table(spark, folder, "gap_acks"))
 
 
+ACK_SCHEMA = "area_id bigint, gap_date date, source string, acked_at timestamp_ntz"
+
+ACKNOWLEDGE_GAPS_SQL = """
+SELECT area_id, gap_date, source, min(acked_at) AS acked_at FROM gap_acks
+WHERE CAST(acked_at AS DATE) >= gap_date + 2 GROUP BY ALL
+"""
+
+
+def acknowledge_gaps(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Record the requests of ``gap_acks`` in the log of acknowledged losses, and return the log.
+
+    ``log`` is the folder of an earlier log, by default a new one. Accepted requests
+    are appended; ``refused_gap_requests`` tells why others are not.
+    """
+    log = log or work_dir(spark, "acknowledged_gaps")
+    # An empty append makes a new log readable and adds nothing to an old one.
+    spark.createDataFrame([], ACK_SCHEMA).write.mode("append").parquet(log)
+    judged = checks.judge_acks(spark.read.schema(ACK_SCHEMA).parquet(log), read_table(spark, folder, "gap_acks"))
+    accepted = materialize(judged.where("reason is null").drop("reason"))
+    if not accepted.isEmpty():
+        accepted.write.mode("append").parquet(log)
+    return spark.read.schema(ACK_SCHEMA).parquet(log)
+
+
+def refused_gap_requests(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """The requests of ``gap_acks`` that the log doesn't take, each with its reason."""
+    known = spark.read.schema(ACK_SCHEMA).parquet(log) if log else spark.createDataFrame([], ACK_SCHEMA)
+    return checks.judge_acks(known, read_table(spark, folder, "gap_acks")).where("reason is not null")
+
+
 CAPTURE_GAPS_SQL = """
 WITH dl AS (SELECT DISTINCT area_id, CAST(ts AS DATE) AS day FROM demand_store WHERE source = 'daily'),
 b AS (SELECT min(day) AS lo, max(day) + 1 AS today FROM dl),
@@ -123,15 +154,17 @@ WHERE NOT EXISTS (SELECT 1 FROM dl WHERE dl.area_id = s.area_id AND dl.day = s.d
 """
 
 
-def capture_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def capture_gaps(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
     """Daily-track capture gaps per area and day, hiding properly acknowledged ones.
 
+    Acknowledgements come from ``gap_acks``, or from the ``log`` that ``acknowledge_gaps`` keeps.
+
     ``today`` is the day after the latest daily date. The two date bounds are
     one aggregate row read on the driver; the day spine is then generated per
     area on the executors.
     """
-    demand = _demand(spark, folder)
-    days = checks.daily_days(demand)
+    acks = spark.read.schema(ACK_SCHEMA).parquet(log) if log else read_table(spark, folder, "gap_acks")
+    days = checks.daily_days(_demand(spark, folder))
     bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "area_id bigint, gap_date date, age_days int, state string")
@@ -140,7 +173,7 @@ def capture_gaps(spark: SparkSession, folder: str) -> DataFrame:
         "area_id", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day")
     )
     gaps = spine.join(days, ["area_id", "day"], "left_anti").join(
-        checks.valid_acks(read_table(spark, folder, "gap_acks")).withColumnRenamed("gap_date", "day"),
+        checks.valid_acks(acks).withColumnRenamed("gap_date", "day"),
         ["area_id", "day"],
         "left_anti",
     )
@@ -198,7 +231,6 @@ def backfill_derived_column(spark: SparkSession, folder: str, out: str | None =
     the rebuilt table is returned as read back.
     """
     from loadcurve.operators.writers import write_by_month
-    from loadcurve.session import work_dir
 
     rebuilt = checks.rebuild_wind_solar(_demand(spark, folder))
     kept, quarantined = checks.split_by_rules(rebuilt, checks.demand_rules())

@@ -7,50 +7,17 @@ restart from the same checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadcurve.operators.daily_files import PERIODS_PER_FILE, daily_frame, with_verdict
-from loadcurve.operators.file_loads import monthly_load_verdicts, weather_load_verdicts
-from loadcurve.operators.monthly_files import monthly_frame
-from loadcurve.operators.registry import valid_line_count
-from loadcurve.operators.weather_files import weather_frame
+from loadcurve.operators.feeds import judge_files
 from loadcurve.session import work_dir
-from loadcurve.sources.landed import area_from_path
-from loadcurve.sources.tables import FEEDS, spread_files
+from loadcurve.sources.tables import spread_files
 from loadcurve.streaming.daily_ingest import landed_file_stream
 
 JUDGED_SCHEMA = "path string, feed string, area_id bigint, status string, rows bigint"
 
 
-def judge_files(files: DataFrame) -> DataFrame:
-    """Status and usable rows of every landed file, by the rules of its own feed.
-
-    Daily files are ok, retry or halt; monthly and weather files are ok when
-    they may be loaded, else halt; registries are always ok; files of an
-    unknown feed halt. Files that are not ok count 0 rows.
-    """
-
-    def feed(name: str) -> DataFrame:
-        return files.where(F.col("feed") == name)
-
-    def judged(frame: DataFrame, status: Column | str, rows: Column) -> DataFrame:
-        status = F.col(status) if isinstance(status, str) else status
-        counted = F.when(status == "ok", rows.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-        return frame.select("path", "feed", area_from_path().alias("area_id"), status.alias("status"), counted.alias("rows"))
-
-    loadable = F.when(F.col("load_reason").isNull(), "ok").otherwise("halt")
-    known = F.col("feed").isin(*FEEDS)
-    return (
-        judged(with_verdict(daily_frame(feed("daily"))), "status", F.lit(PERIODS_PER_FILE))
-        .unionByName(judged(monthly_load_verdicts(monthly_frame(feed("monthly"))), loadable, F.size("lines_out")))
-        .unionByName(judged(weather_load_verdicts(weather_frame(feed("weather"))), loadable, F.col("n_hours")))
-        .unionByName(judged(feed("registry"), F.lit("ok"), valid_line_count(F.col("content"))))
-        .unionByName(judged(files.where(~known), F.lit("halt"), F.lit(0)))
-    )
-
-
 def start_file_watch(stream: DataFrame, out: str, checkpoint_path: str) -> StreamingQuery:
     """Judge every file that has landed since the last run, write the verdicts to ``out``, then stop."""
     writer = judge_files(spread_files(stream)).writeStream.format("parquet").option("checkpointLocation", checkpoint_path)

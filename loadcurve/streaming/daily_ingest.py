@@ -23,7 +23,8 @@ from loadcurve.operators.daily_files import daily_demand_rows, daily_frame, with
 from loadcurve.operators.file_loads import upsert_captures
 from loadcurve.operators.load_logs import capture_counts
 from loadcurve.operators.writers import write_by_month
-from loadcurve.session import materialize, prepare
+from loadcurve.session import materialize, prepare, work_dir
+from loadcurve.sources import tables
 from loadcurve.sources.tables import DEMAND_COLUMNS, landed_shape
 
 LANDED_SCHEMA = "path string, feed string, modified_at timestamp_ntz, length bigint, content binary"
@@ -55,6 +56,9 @@ def landed_file_stream(
 def initialize_table(demand: DataFrame, table_path: str) -> None:
     """Write the starting demand table (distinct rows), by month."""
     write_by_month(demand.distinct().select(*DEMAND_COLUMNS), f"{table_path}/start", "ts")
+    # Readers find these folders before the first capture too.
+    for name, schema in (("rows", ROWS_SCHEMA), ("verdicts", VERDICT_SCHEMA)):
+        demand.sparkSession.createDataFrame([], schema).write.parquet(f"{table_path}/{name}/start")
 
 
 def apply_micro_batch(batch: DataFrame, epoch_id: int, table_path: str) -> None:
@@ -93,3 +97,17 @@ def read_log(spark: SparkSession, table_path: str) -> DataFrame:
     start = spark.read.parquet(f"{table_path}/start")
     verdicts = _epochs(spark, f"{table_path}/verdicts", VERDICT_SCHEMA)
     return capture_counts(start, verdicts, _epochs(spark, f"{table_path}/rows", ROWS_SCHEMA))
+
+
+def incremental_daily_ingest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Capture the daily files among the ``landed_files`` of a folder; call again with the same ``table`` for new ones only.
+
+    Without ``table``, a new one starts from ``demand_store``.
+    """
+    if table is None:
+        table = work_dir(spark, "incremental_daily_ingest")
+        initialize_table(tables.read_table(spark, folder, "demand_store"), table)
+    # The pattern lets the table be a single file too, which a stream does not take by name.
+    stream = landed_file_stream(spark, f"{folder.rstrip('/')}/landed_files.parquet*")
+    start_daily_ingest(stream, table, f"{table}/checkpoint").awaitTermination()
+    return read_table(spark, table)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadcurve.operators.precedence import resolve_sources
 from loadcurve.plans import file_loads, load_logs
 from loadcurve.sources.tables import landed_files, read_table
-from loadcurve.streaming import daily_ingest, file_watch
+from loadcurve.streaming import daily_ingest, file_watch, live_series
 from tests import brute_force as BF
 from tests.conftest import assert_same_rows, data_folder, rows_of_spark
 from tests.test_loads_against_replay import monthly_valid
@@ -16,7 +17,9 @@ from tests.test_loads_against_replay import monthly_valid
 def test_capture_survives_a_stop_between_write_and_commit(spark, tmp_path, monkeypatch):
     folder = data_folder("odd")
     table, landing, checkpoint = (str(tmp_path / name) for name in ("table", "landing", "checkpoint"))
-    daily_ingest.initialize_table(read_table(spark, folder, "demand_store"), table)
+    stored = read_table(spark, folder, "demand_store")
+    daily_ingest.initialize_table(stored, table)
+    assert_same_rows(rows_of_spark(daily_ingest.read_table(spark, table)), rows_of_spark(stored.distinct()))
     landed_files(spark, folder, "daily").repartition(2, "path").write.parquet(landing)
     write = daily_ingest.apply_micro_batch
 
@@ -72,3 +75,43 @@ def test_file_watch(spark, tmp_path):
     from loadcurve.plans.dimension_reports import registry_line_counts
 
     assert_same_rows(registries, [(r[0], "ok", r[1]) for r in rows_of_spark(registry_line_counts(spark, folder))])
+
+
+def test_live_series_with_few_slots_and_stops(spark, tmp_path, monkeypatch):
+    folder = data_folder("odd")
+    table, landing = str(tmp_path / "table"), str(tmp_path / "landing")
+    live_series.start_table(read_table(spark, folder, "demand_store"), table)
+    landed_files(spark, folder).repartition(5, "path").write.parquet(landing)
+
+    def run():
+        stream = daily_ingest.landed_file_stream(spark, landing, max_files_per_trigger=1)
+        live_series.start_live_series(stream, table, slots=2).awaitTermination()
+
+    def stop_after(name, calls):
+        """Stop the stream right after the given call of a function, once."""
+        plain, left = getattr(live_series, name), [calls]
+
+        def stopping(*args):
+            plain(*args)
+            left[0] -= 1
+            if not left[0]:
+                raise RuntimeError("stopped")
+
+        monkeypatch.setattr(live_series, name, stopping)
+
+    for name, calls in (("apply_micro_batch", 2), ("merge_finished", 1)):
+        stop_after(name, calls)
+        with pytest.raises(StreamingQueryException):
+            run()
+        monkeypatch.undo()
+    run()
+
+    demand = file_loads.monthly_archive_load(spark, folder)
+    expected = resolve_sources(file_loads.file_loads.daily_capture_upsert(demand, file_loads.daily_frame(spark, folder)))
+    columns = live_series.DEMAND_COLUMNS
+    assert_same_rows(rows_of_spark(live_series.read_series(spark, table)), rows_of_spark(expected.select(*columns)))
+    assert {p.name for p in (tmp_path / "table" / "slots").iterdir()} == {"start", "0", "1"}
+    verdicts = live_series.read_verdicts(spark, table)
+    judged = file_loads.monthly_archive_verdicts(spark, folder).select("path", "status", "reason")
+    daily = load_logs.daily_capture_log(spark, folder).select("path", "status", "reason")
+    assert_same_rows(rows_of_spark(verdicts.select("path", "status", "reason")), rows_of_spark(judged.unionByName(daily)))

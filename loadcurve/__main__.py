@@ -2,8 +2,8 @@
 
     python -m loadcurve <job> <folder> [--out PATH] [--rows N]
 
-``capture-gaps`` exits with status 1 while any unacknowledged gap is shown,
-so a scheduler can alert on it.
+``capture-gaps`` and ``nightly-capture-run`` exit with status 1 while there is an
+unacknowledged gap, so a scheduler can alert on it.
 """
 
 from __future__ import annotations
@@ -13,15 +13,27 @@ import sys
 
 from loadcurve.plans import (
     batch_loads,
+    content_ledger,
     correlations,
     demand_reports,
     dimension_reports,
     file_checks,
     file_loads,
+    landing_to_report,
+    load_logs,
+    monthly_archive,
+    nightly,
+    responses,
     table_checks,
 )
+from loadcurve.streaming import daily_ingest, file_watch, live_series
 
-MODULES = (demand_reports, correlations, dimension_reports, table_checks, batch_loads, file_checks, file_loads)
+MODULES = (
+    demand_reports, correlations, dimension_reports, table_checks, batch_loads, file_checks, file_loads, load_logs,
+    monthly_archive, responses, landing_to_report, nightly, content_ledger, daily_ingest, file_watch, live_series,
+)
+# Jobs whose exit status tells a scheduler to alert, and which rows of the result call for that.
+ALERTS = {"capture_gaps": "true", "nightly_capture_run": "alert"}
 
 
 def find_job(name: str):
@@ -50,9 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
-    if args.job.replace("-", "_") == "capture_gaps":
-        return 1 if result.limit(1).count() > 0 else 0
-    return 0
+    alert = ALERTS.get(args.job.replace("-", "_"))
+    return int(alert is not None and not result.where(alert).isEmpty())
 
 
 if __name__ == "__main__":

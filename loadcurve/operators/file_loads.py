@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions import month_start
+from loadcurve.functions import hour_of_day, month_start
 from loadcurve.operators import batches as B
 from loadcurve.operators.checks import TOTAL_TOLERANCE_MW
+from loadcurve.operators.correlation import pearson
 from loadcurve.operators.daily_files import daily_demand_rows
 from loadcurve.operators.weather_files import valid_for_load, weather_rows
 from loadcurve.sources.tables import MEASURE_COLUMNS, WEATHER_COLUMNS
@@ -229,8 +230,33 @@ def curtailment_share(frame: DataFrame) -> DataFrame:
     )
 
 
+def curtailment_by_hour(frame: DataFrame) -> DataFrame:
+    """Per area and hour of day, how wind and solar curtailment moves with demand and with their own output.
+
+    ``frame`` is parsed with the curtailment columns; the files are those that ``curtailment_share`` applies.
+    """
+    lines = applied_monthly_files(frame).select("area_id", F.inline("lines_out"))
+    kinds = F.array(
+        *[
+            F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_mw").alias("output"), F.col(f"{kind}_curtailed").alias("curtailed"))
+            for kind in ("wind", "solar")
+        ]
+    )
+    readings = lines.select("area_id", hour_of_day("ts").alias("hour_of_day"), "demand_mw", F.inline(kinds))
+    complete = F.col("demand_mw").isNotNull() & F.col("output").isNotNull() & F.col("curtailed").isNotNull()
+    return readings.where(complete).groupBy("area_id", "kind", "hour_of_day").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("curtailed") > 0).alias("curtailed_periods"),
+        # Mean power over half an hour.
+        (F.sum("curtailed") / 2).alias("curtailed_mwh"),
+        pearson("curtailed", "demand_mw").alias("r_demand"),
+        pearson("curtailed", "output").alias("r_output"),
+    )
+
+
 __all__ = [
     "applied_monthly_files",
+    "curtailment_by_hour",
     "curtailment_share",
     "daily_capture_upsert",
     "monthly_archive_load",

@@ -98,6 +98,11 @@ def curtailment_share(spark: SparkSession, folder: str) -> DataFrame:
     return file_loads.curtailment_share(monthly_frame(spark, folder, CURTAILMENT_COLUMNS))
 
 
+def curtailment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Within each hour of day, is wind and solar output curtailed more when demand is low, or when output is high?"""
+    return file_loads.curtailment_by_hour(monthly_frame(spark, folder, CURTAILMENT_COLUMNS))
+
+
 def day_json_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One JSON document per area and day of the resolved series, also written as text files."""
     from loadcurve.operators.exports import day_documents, write_day_documents

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadcurve.operators import responses
+from loadcurve.operators import day_shapes as shapes
+from loadcurve.operators import forecasts, pairing, responses
+from loadcurve.operators.profiles import day_type
 from loadcurve.plans.common_sql import HOURLY_PAIRS_CTE, RESOLVED_CTE, WEATHER_CTE
 from loadcurve.plans.demand_reports import resolved_series, weather_series
+from loadcurve.session import work_dir
 from loadcurve.sources.tables import read_table
 
 HEATING_COOLING_SLOPES_SQL = f"""
@@ -54,3 +58,23 @@ def unexplained_days(spark: SparkSession, folder: str) -> DataFrame:
     return responses.unexplained_days(
         resolved_series(spark, folder), weather_series(spark, folder), read_table(spark, folder, "holidays")
     )
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area's hourly demand forecast one day ahead, beside the same hour a week earlier."""
+    means = pairing.hourly_means(resolved_series(spark, folder))
+    return forecasts.demand_forecast(means, read_table(spark, folder, "holidays"))
+
+
+def demand_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute error of the forecast per area, and that of taking the value a week earlier."""
+    return forecasts.forecast_errors(demand_forecast(spark, folder))
+
+
+def day_shapes(spark: SparkSession, folder: str, k: int = 4, out: str | None = None) -> DataFrame:
+    """All days in ``k`` groups by the shape of their load curve; the centres are written to ``out``/centres."""
+    days, centres = shapes.group_days(shapes.daily_shapes(resolved_series(spark, folder)), k)
+    centres.write.mode("overwrite").parquet(f"{out or work_dir(spark, 'day_shapes')}/centres")
+    holidays = read_table(spark, folder, "holidays").select(F.col("holiday_date").alias("day"), F.lit(True).alias("holiday")).distinct()
+    kind = day_type(F.col("holiday").isNotNull(), F.col("day"))
+    return days.join(holidays, "day", "left").select("area_id", "day", kind.alias("day_type"), "shape_group", "distance")

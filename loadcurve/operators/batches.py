@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions import day_of, month_start
 from loadcurve.operators.precedence import SOURCE_RANKS
+from loadcurve.session import materialize
 from loadcurve.sources.tables import DEMAND_COLUMNS, MEASURE_COLUMNS
 
 BATCH_ORDER = ("modified_at", "path", "batch_id")
@@ -60,15 +61,13 @@ def newest_publications(
     """Rows of the latest accepted batch of each (area, grain) scope, and which batch that is.
 
     ``refused`` holds the ``batch_id`` of batches to leave out; by default
-    those that spread over several scopes.
+    those that spread over several scopes. The choice of batches is made once,
+    for all that is derived from it.
     """
     published = publications(rows, grain)
     accepted = published.join(multi_scope_batches(published) if refused is None else refused, "batch_id", "left_anti")
-    kept = (
-        accepted.groupBy("area_id", "_scope")
-        .agg(F.max(landing_order()).alias("_win"))
-        .select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id"))
-    )
+    newest = accepted.groupBy("area_id", "_scope").agg(F.max(landing_order()).alias("_win"))
+    kept = materialize(newest.select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id")))
     scoped = rows.withColumn("_scope", scope_start(grain))
     new_rows = latest_line(scoped.join(kept, ["area_id", "_scope", "batch_id"], "left_semi"), ["area_id", "ts"])
     return new_rows.select("area_id", "ts", F.lit(source).alias("source"), *MEASURE_COLUMNS), kept
@@ -202,12 +201,11 @@ def batch_log_refusals(batches: DataFrame) -> DataFrame:
     return agg.select("batch_id", reason.alias("reason"))
 
 
-def apply_batch_log(target: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """End state of applying every batch in landing order, and the per-batch verdicts."""
-    verdicts = batch_log_refusals(batches)
+def apply_batch_log(target: DataFrame, batches: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """End state of applying every batch in landing order; ``verdicts`` are those of ``batch_log_refusals``."""
     refused = verdicts.where(F.col("reason").isNotNull()).select("batch_id")
     monthly = batches.where(F.col("source") == "monthly")
     daily = batches.where(F.col("source") == "daily").join(refused, "batch_id", "left_anti")
     # The tracks don't touch each other's rows, so what both leave alone is made distinct once.
     new_months, kept = newest_publications(monthly, "monthly", "month", refused)
-    return upsert_rows(outside_scopes(target, kept, "monthly", "month"), daily).unionByName(new_months), verdicts
+    return upsert_rows(outside_scopes(target, kept, "monthly", "month"), daily).unionByName(new_months)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import batches as B
 from loadcurve.plans.stored_loads import load_demand
+from loadcurve.session import materialize
 from loadcurve.sources.tables import read_table
 
 
@@ -152,12 +153,12 @@ SELECT area_id, ts, 'daily', demand_mw, solar_mw, wind_mw, wind_solar_mw, supply
 def batch_log_apply(spark: SparkSession, folder: str, store: str | None = None, load: str | None = None) -> DataFrame:
     """Apply every incoming batch in landing order: monthly replaces, daily upserts."""
     batches = _batches(spark, folder)
-    refused = B.batch_log_refusals(batches).where(F.col("reason").isNotNull())
+    verdicts = materialize(B.batch_log_refusals(batches))
     return load_demand(
         spark,
         folder,
-        batches.join(refused, "batch_id", "left_anti").select("area_id", "ts"),
-        lambda stored: B.apply_batch_log(stored, batches)[0],
+        batches.join(verdicts.where("reason is null"), "batch_id", "left_semi").select("area_id", "ts"),
+        lambda stored: B.apply_batch_log(stored, batches, verdicts),
         store,
         load,
     )

@@ -41,8 +41,9 @@ def test_loading_twice_equals_loading_once(spark, sf001):
     same(once.distinct(), file_loads.weather_json_load(once, wframe))
 
     log = read_table(spark, sf001, "demand_batches")
-    once, _ = batches.apply_batch_log(target, log)
-    twice, _ = batches.apply_batch_log(once, log)
+    verdicts = batches.batch_log_refusals(log)
+    once = batches.apply_batch_log(target, log, verdicts)
+    twice = batches.apply_batch_log(once, log, verdicts)
     same(once.distinct(), twice)
 
 

@@ -6,12 +6,14 @@ paths are prose, short ones are links and labels. Smoothed over neighbouring
 nodes and set against the page's own mean, the ratio selects the nodes that
 mark the content, and the element holding them gives the whole article. Outside
 it, a page without an article element loses only blocks that are nothing but links.
+A name like that of a menu or an advert lowers the ratio of what a block holds;
+headings and words inside a line are never judged by their names.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -23,18 +25,21 @@ TAG = re.compile(
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
-HEADING = re.compile(r"/h[1-6](?:/|$)")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡«»\"“”]")
 
 # Elements whose text is never part of an article.
 SKIPPED = frozenset("head nav footer aside form script style noscript textarea template button select menu dialog svg iframe object".split())
-# Words in a class, id or role that name such a part.
+# Words in a class, id or role that name such a part, and what is left of the ratio of its text.
 PARTS = re.compile(
     r"(?:^|\s)(?!(?:has|with|without|no)[_-])(?:[^\s_-]+[_-])*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|cookies?|consent|notices?|"
     r"alert|pop-?up|modal|newsletter|subscribe|share|social|related|comments?|respond|disqus|footer|header|masthead|complementary|contentinfo)"
     r"(?:$|[\s_-])",
     re.I,
 )
+PART_WEIGHT = 0.1
+# Elements nested deeper than this stand beside each other, as in browsers.
+MOST_DEPTH = 512
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that hold text up to their own end tag, whatever it looks like.
 RAW = frozenset(["script", "style", "title", "textarea", "noscript", "iframe"])
@@ -48,27 +53,34 @@ CONTAINERS = frozenset("article main section div body table td html".split())
 
 
 class _Element:
-    __slots__ = ("name", "parent", "path", "skipped", "article", "linked")
+    __slots__ = ("name", "parent", "path", "depth", "heading", "part", "skipped", "article", "linked")
 
-    def __init__(self, name: str, parent: "_Element | None", attributes: str = ""):
+    def __init__(self, name: str, parent: "_Element | None", paths: dict[tuple, int], attributes: str = ""):
         self.name, self.parent = name, parent
-        self.path = f"{parent.path}/{name}" if parent else name
+        self.depth = parent.depth + 1 if parent else 0
+        self.heading = name in HEADINGS or bool(parent and parent.heading)
         self.article = name in ("article", "main") or bool(parent and parent.article)
         # A block inside a link counts as text, so that a link without an end tag hides nothing; so do headings and named places.
-        link = name == "a" and (not attributes.strip() or bool(LINK.search(attributes))) and not HEADING.search(self.path)
+        link = name == "a" and (not attributes.strip() or bool(LINK.search(attributes))) and not self.heading
         self.linked = name not in BLOCKS and (link or bool(parent and parent.linked))
         self.skipped = bool(parent and parent.skipped) or name in SKIPPED or (name == "header" and not self.article)
+        self.part = bool(parent and parent.part)
         if not self.skipped and attributes and name not in ("html", "body"):
-            named = " ".join(filter(None, (x for m in NAMED.findall(attributes) for x in m)))
-            self.skipped = bool(named and PARTS.search(named)) or bool(HIDDEN.search(attributes))
+            self.skipped = bool(HIDDEN.search(attributes))
+            if name in BLOCKS and not self.heading:
+                named = " ".join(filter(None, (x for m in NAMED.findall(attributes) for x in m)))
+                self.part = self.part or bool(named and PARTS.search(named))
+        # Elements with the same names from the root down share a number; named parts have paths of their own.
+        self.path = paths.setdefault((parent.path if parent else None, name, self.part), len(paths))
 
 
 def text_blocks(html: str) -> list[tuple[_Element, str, bool]]:
-    """The page's text outside menus, forms and the like, one entry per block: its element, the text, and
+    """The page's text outside menu, form and similar elements, one entry per block: its element, the text, and
     whether any word of it stands outside links."""
     blocks: list[tuple[_Element, str, bool]] = []
     parts: list[str] = []
-    here = owner = _Element("html", None)
+    paths: dict[tuple, int] = {}
+    here = owner = _Element("html", None, paths)
     worded = False
 
     def add(text: str) -> None:
@@ -112,7 +124,7 @@ def text_blocks(html: str) -> list[tuple[_Element, str, bool]]:
                 end = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
                 at = end.start() if end else len(html)
             if not tag[3].endswith("/"):
-                here = _Element(name, here, tag[3])
+                here = _Element(name, here if here.depth < MOST_DEPTH else here.parent, paths, tag[3])
     if at < len(html) and not here.skipped:
         add(html[at:])
     flush()
@@ -125,14 +137,24 @@ def _container(element: _Element) -> _Element:
     return element
 
 
+def _held(amounts: Iterable[tuple[_Element, int]]) -> dict[_Element, int]:
+    """What every element holds, the elements in it included."""
+    held: dict[_Element, int] = {}
+    for element, amount in amounts:
+        held[element] = held.get(element, 0) + amount
+    for element in list(held):
+        while (element := element.parent) and element not in held:
+            held[element] = 0
+    for element in sorted(held, key=lambda e: -e.depth):
+        if element.parent:
+            held[element.parent] += held[element]
+    return held
+
+
 def _content_element(blocks: list[tuple[_Element, str, bool]], marked: list[_Element]) -> _Element:
     """The smallest container of all ``marked`` elements and of the headings and short blocks beside them."""
-    held: dict[_Element, int] = {}
-    for element in marked:
-        while element:
-            held[element] = held.get(element, 0) + 1
-            element = element.parent
-    chosen = max((e for e, n in held.items() if n == len(marked) and e.name in CONTAINERS), key=lambda e: e.path.count("/"))
+    held = _held((element, 1) for element in marked)
+    chosen = max((e for e, n in held.items() if n == len(marked) and e.name in CONTAINERS), key=lambda e: e.depth)
     homes = {_container(element) for element, _, worded in blocks if worded}
     outer = chosen
     while outer := outer.parent:
@@ -145,7 +167,8 @@ def main_text(html: str | None, share: float = 0.5) -> str:
     """The article of a page, its blocks joined by newlines; empty if there is none.
 
     ``share`` is the part of the page's mean ratio that a node needs to mark
-    content. Character references are decoded and white space inside a block
+    content, and that text in a part named like a menu, an advert or comments needs
+    to stay; a page without such nodes has no text. Character references are decoded and white space inside a block
     becomes one space. Every block of the chosen element stays, short ones too.
     An article element that has most of the content is taken alone. On other pages
     all headings and texts stay, and only lists of links apart from the content go.
@@ -153,7 +176,7 @@ def main_text(html: str | None, share: float = 0.5) -> str:
     blocks = text_blocks(html or "")
     if not blocks:
         return ""
-    totals: dict[str, list[int]] = {}
+    totals: dict[int, list[int]] = {}
     for element, text, _ in blocks:
         seen = totals.setdefault(element.path, [0, 0, 0])
         seen[0] += len(text)
@@ -164,15 +187,16 @@ def main_text(html: str | None, share: float = 0.5) -> str:
     padded = [raw[0], *raw, raw[-1]]
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(padded, raw, padded[2:])]
     least = share * sum(smooth) / len(smooth)
-    weight: dict[_Element, int] = {}
-    for (element, text, _), score in zip(blocks, smooth):
-        if score >= least:
-            while element:
-                weight[element] = weight.get(element, 0) + len(text)
-                element = element.parent
+    if not all(element.part for element, *_ in blocks):
+        fused = [score * PART_WEIGHT if element.part else score for (element, *_), score in zip(blocks, smooth)]
+        kept = [i for i, (element, *_) in enumerate(blocks) if not element.part or fused[i] >= least]
+        blocks, smooth = [blocks[i] for i in kept], [fused[i] for i in kept]
+    weight = _held((element, len(text)) for (element, text, _), score in zip(blocks, smooth) if score >= least)
+    if not weight:
+        return ""
     most = max(weight.values())
     # The innermost container of most of the marked text shows whether an article has it; that is taken whole.
-    chosen = max((e for e, n in weight.items() if n >= 0.8 * most and e.name in CONTAINERS), key=lambda e: e.path.count("/"))
+    chosen = max((e for e, n in weight.items() if n >= 0.8 * most and e.name in CONTAINERS), key=lambda e: e.depth)
     outer = chosen
     while outer:
         if outer.name in ("article", "main"):
@@ -182,10 +206,15 @@ def main_text(html: str | None, share: float = 0.5) -> str:
         marked = [element for (element, _, worded), score in zip(blocks, smooth) if worded and score >= least]
         chosen = _content_element(blocks, marked or [element for element, *_ in blocks])
 
-    def inside(element: _Element | None) -> bool:
-        while element and element is not chosen:
+    known: dict[_Element | None, bool] = {None: False, chosen: True}
+
+    def inside(element: _Element) -> bool:
+        passed = []
+        while element not in known:
+            passed.append(element)
             element = element.parent
-        return element is chosen
+        known.update(dict.fromkeys(passed, known[element]))
+        return known[element]
 
     return "\n".join(text for element, text, worded in blocks if inside(element) or (worded and not chosen.article))
 

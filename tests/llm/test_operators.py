@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -246,6 +247,43 @@ def test_main_text_of_pages_without_an_article_element():
     assert html_text.main_text("<p><a href='/'>Home</a>") == "Home"
 
 
+def test_names_never_remove_headings_or_words_of_an_article():
+    page = (
+        '<article><h1 class="entry-header">Head</h1><h2 id=section-menu>Sub</h2><p>It has a <span class="market-share">40 %</span> '
+        'share, they say.</p><div class="share">Tweet</div><p>And so on, and on.</p></article>'
+    )
+    assert html_text.main_text(page) == "Head\nSub\nIt has a 40 % share, they say.\nAnd so on, and on."
+
+
+def test_pages_put_together_from_known_parts():
+    """The article is whatever is no furniture, with or without an element that says so."""
+    rng = random.Random(8)
+    words = ["river", "stone,", "Garden", "&amp;", "lemon.", "paper", "<b>silver</b>", "10 %", "<a href=/x>link</a>"]
+    say = lambda low, high: " ".join(rng.choice(words) for _ in range(rng.randint(low, high)))
+    plain = lambda text: " ".join(re.sub("<[^>]+>", "", text).replace("&amp;", "&").split())
+    furniture = ["<nav><a href=/>Home</a></nav>", "<div class=ad>{}</div>", "<div id=cookie-notice><p>{}</p></div>", "<aside>{}</aside>", "<footer>{}</footer>"]
+    for n in range(60):
+        blocks = [("h1", say(2, 6))] + [(rng.choice(["p", "p", "p", "h2", "li"]), say(3, 80)) for _ in range(rng.randint(4, 30))]
+        home = rng.choice(["article", "main", "div", "section"])
+        around = [part.format(say(1, 8)) for part in rng.sample(furniture, 3)]
+        comments = "<div class=comments><p>" + say(60, 120) + "</p></div>"
+        page = f"<body>{around[0]}{around[1]}<{home}>" + "".join(f"<{t}>{x}</{t}>" for t, x in blocks) + f"</{home}>{comments}{around[2]}"
+        article = "\n".join(plain(x) for _, x in blocks)
+        assert html_text.main_text(page) == article, n
+        if home in ("div", "section"):
+            # Without a threshold the comments count as content, and with a high one nothing does.
+            assert article in html_text.main_text(page, 0) and html_text.main_text(page, 0) != article
+            assert html_text.main_text(page, 50) == ""
+
+
+def test_deep_and_unclosed_elements_take_little_time_and_memory():
+    tracemalloc.start()
+    for page in ("<div>x " * 50_000, "<b>x " * 50_000 + "</i>" * 50_000):
+        assert html_text.main_text(page).split() == ["x"] * 50_000
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(0, 0.2, (600, 8)).round(1)

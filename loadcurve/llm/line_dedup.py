@@ -65,7 +65,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, precision: int
     Needs ``doc_id``, ``text`` and ``source`` (the site; NULL counts as one more
     site). Lines are compared without outer spaces, and blank ones are kept. The
     first copy of a line in a row with a ``doc_id``, in order of that and place, stays.
-    Adds ``n_lines`` and ``n_removed``; other columns pass through, and a text
+    Adds ``n_lines`` and ``n_removed`` in place of columns of these names; others pass through, and a text
     without such lines is left exactly as it was, NULL included. Rows without a
     ``doc_id`` lose nothing. Repeated rows of a ``doc_id`` lose the same places.
     """
@@ -78,6 +78,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, precision: int
         *[
             F.when(F.col("__places").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else F.col(c)
             for c in documents.columns
+            if c.lower() not in ("n_lines", "n_removed")
         ],
         F.size("__lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("n_removed"),

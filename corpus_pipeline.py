@@ -1,7 +1,7 @@
 """From raw documents to token ids for language-model training.
 
 Each stage takes (spark, docs, folder) and works on all documents that the one
-before it kept: texts without a language go, boilerplate lines are taken out,
+before it kept: texts without a language go and the others get theirs, boilerplate lines are taken out,
 one document of each group of near duplicates stays, documents that repeat
 benchmark passages go, and the rest is tokenized.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.llm import bpe_chunks, decontamination, language_id, line_dedup, simhash
@@ -29,19 +29,37 @@ def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# The columns that stages work with. Others may have any name, also one that an operator gives its results.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all other columns renamed, and what to select at the end to have the old names again."""
+    names = {c: c if c in COLUMNS else f"__other_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(new).alias(old) for old, new in names.items()]
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter, and fill in languages that are not known."""
+    """Drop texts without a letter, and give the others the language that their words show.
+
+    NULL and empty texts have no letter. Repeated rows and rows without an id are treated alike.
+    """
     model = language_id.fit(docs.where(fold("doc_id", 4) != 2))
-    found = language_id.identify(docs, model, tuple(docs.columns)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows, columns = apart(docs)
+    found = language_id.identify(rows, model, tuple(rows.columns)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(*columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that many sources repeat, and documents that consisted of nothing else."""
-    cleaned = line_dedup.remove_boilerplate(docs)
+    """Take out lines that many sources repeat, and documents that consisted of nothing else.
+
+    Documents that were empty before stay, and rows without an id lose nothing.
+    """
+    rows, columns = apart(docs)
+    cleaned = line_dedup.remove_boilerplate(rows)
     changed = F.col("n_removed") > 0
     kept = cleaned.where(~changed | (F.trim("text") != ""))
-    return kept.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    return kept.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings: CP932 is only reachable through Java's legacy charset
 # names, and a per-file verdict needs undecodable bytes replaced (then detected
@@ -70,6 +70,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table to the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, a table has a size that Spark knows before it plans a
+    join: a short list of keys is then sent to every executor, and the large
+    side isn't shuffled. A long list is joined by a shuffle.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and continue from that copy.
 

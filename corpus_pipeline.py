@@ -15,18 +15,16 @@ from pyspark.sql import functions as F
 
 from loadcurve.llm import bpe_chunks, decontamination, language_id, line_dedup, simhash
 from loadcurve.llm.jobs import fold
-from loadcurve.session import prepare, work_dir
+from loadcurve.session import prepare, stored, work_dir
 from loadcurve.sources import read_table
 
 
 ROW = "__row"
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique key in the column ROW, written so that a row has the same key whenever it is read."""
-    path = work_dir(spark, "keyed")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 
 # The columns that stages work with. Others may have any name, also one that an operator gives its results.
@@ -67,20 +65,21 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Rows that repeat an id are documents of their own; those without one come last.
     """
-    rows = with_row_keys(spark, docs)
+    rows = with_row_keys(docs)
     groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words=3, radius=2)
     members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     first = members.groupBy("component_id").agg(F.min(order)[ROW].alias("first"), F.count("*").alias("n")).where("n > 1")
     others = members.join(first, "component_id").where(F.col(ROW) != F.col("first")).select(ROW)
-    return rows.join(others, ROW, "left_anti").select(*docs.columns)
+    return rows.join(stored(others, "copies"), ROW, "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark item, each row by its own text."""
-    rows = with_row_keys(spark, docs)
+    rows = with_row_keys(docs)
     found = decontamination.contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+    hit = stored(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), "contaminated")
+    return rows.join(hit, ROW, "left_anti").select(*docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

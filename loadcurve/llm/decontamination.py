@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.session import materialize
+from loadcurve.session import materialize, stored
 
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -120,7 +120,7 @@ def contamination(
         .groupBy("doc_id")
         .agg(F.max("n_words").cast("long").alias("n_words"), F.max("known").alias("known"))
     )
-    suspects = documents.join(scanned.where("known = 1").select("doc_id"), "doc_id", "left_semi")
+    suspects = documents.join(stored(scanned.where("known = 1").select("doc_id"), "suspects"), "doc_id", "left_semi")
     found = (
         _runs(suspects, "doc_id", run, short)
         .join(spans, ["length", "span"])

@@ -57,7 +57,7 @@ def _top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     return row[best], col[best], score[best]
 
 
-def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 32, block_rows: int = 4096) -> DataFrame:
+def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 32, block_rows: int = 4096, query_rows: int = 1024) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest integer inner products.
 
     ``vectors`` has ``vec_id`` and ``vector`` (array<long>, as from ``scaled``);
@@ -66,8 +66,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots
     ``k`` are all returned. Rows with a NULL id or vector take no part, rows that
     repeat an id count once (the smallest vector), and shorter vectors are
     treated as ending in zeros. At most ``pivots`` rows, the lowest by hash, serve
-    as pivots; they speed the search up and don't change its result. Inner
-    products are exact below 2 ** 53.
+    as pivots; they speed the search up and don't change its result. Vectors travel
+    in blocks of up to ``block_rows``, and queries of neighbouring annuli together
+    in blocks of about ``query_rows``. Inner products are exact below 2 ** 53.
     """
     rows = vectors.where("vec_id is not null and vector is not null")
     rows = materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("is_query", is_query))
@@ -153,10 +154,27 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots
     sorted_rows = near.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
     blocks = materialize(sorted_rows.mapInArrow(packed, block).withColumn("block", F.monotonically_increasing_id()))
 
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put the queries of neighbouring annuli of a pivot together, so that fewer blocks are sent around."""
+        names, near, waiting = ["query_ids", "queries", "floors"], None, []
+
+        def block_of_queries() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(c)], pa.binary()) for c in zip(*waiting)], names)
+
+        for batch in batches:
+            for pivot, *part in zip(*(batch[c].to_pylist() for c in ["pivot", *names])):
+                if waiting and (pivot != near or sum(len(w[0]) for w in waiting) >= 8 * query_rows):
+                    yield block_of_queries()
+                    waiting.clear()
+                near = pivot
+                waiting.append(part)
+        if waiting:
+            yield block_of_queries()
+
     def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block of queries and each pivot, the distances at which a better match can lie."""
         for batch in batches:
-            for name, queries, floors in zip(*(batch[c].to_pylist() for c in ("block", "queries", "floors"))):
+            for name, queries, floors in zip(*(batch[c].to_pylist() for c in ("asking", "queries", "floors"))):
                 points = np.frombuffer(queries, number).reshape(-1, width).astype(float)
                 far = distances(points, np.zeros(len(points)))
                 square = (points**2).sum(axis=1) + longest - 2 * np.frombuffer(floors)
@@ -172,10 +190,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, pivots
                     ["asking", "pivot", "nearest", "farthest"],
                 )
 
-    asking = blocks.where(F.length("queries") > 0)
-    reach = asking.select("block", "queries", "floors").mapInArrow(reaches, "asking long, pivot int, nearest double, farthest double")
+    asking = blocks.where(F.length("queries") > 0).select("pivot", "query_ids", "queries", "floors")
+    asking = asking.mapInArrow(gathered, "query_ids binary, queries binary, floors binary")
+    questions = materialize(asking.withColumn("asking", F.monotonically_increasing_id()))
+    reach = questions.select("asking", "queries", "floors").mapInArrow(reaches, "asking long, pivot int, nearest double, farthest double")
     pairs = blocks.select("pivot", "low", "high", "block").join(reach, "pivot").where("low <= farthest and high >= nearest")
-    questions = asking.select(F.col("block").alias("asking"), "query_ids", "queries", "floors")
     work = pairs.select("block", "asking").join(questions, "asking").join(blocks.select("block", "ids", "matrix"), "block")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,7 +93,7 @@ def archived_pages(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     path = out or work_dir(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    return warc.read_archives(spark, path).select(
+    return warc.read_archives(spark, path, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +44,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(
-    pages: DataFrame, path: str, min_bytes: int = 0, records_per_file: int = 5000, compression: str = "gzip"
+    pages: DataFrame,
+    path: str,
+    min_bytes: int = 0,
+    archive_bytes: int = 64 << 20,
+    records_per_file: int = 5000,
+    compression: str = "gzip",
 ) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) to new archives under ``path``.
 
@@ -50,11 +57,16 @@ def write_archives(
     empty); a revisit record holds the response's headers only. Control
     characters are dropped from a URL, and a NULL URL is written empty. Repeated
     rows are written again. A row without ``page_id`` is a response without a
-    number. ``records_per_file`` bounds an archive, since readers take one whole. An archive is compressed as one stream; tools that
-    seek single records need ``compression="none"``.
+    number. Pages are spread by key over as many tasks as give each about
+    ``archive_bytes`` of payload, and ``records_per_file`` bounds an archive
+    where many rows repeat one key. An archive is compressed as one stream;
+    tools that seek single records need ``compression="none"``.
     """
     payload = F.coalesce("html", F.lit(""))
     wide = pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload.cast("binary")).alias("digest"))
+    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    # The join keeps this partitioning, so payloads are shuffled once.
+    wide = wide.repartition(total // archive_bytes + 1, "page_id", "digest")
     wide = wide.join(resolve_revisits(pages, min_bytes), ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]+", "")
@@ -87,25 +99,26 @@ def write_archives(
     ).option("compression", compression).text(path)
 
 
-def _fields(head: bytes) -> dict[bytes, bytes]:
-    """Header fields by lower-case name, without the first line."""
-    pairs = (line.partition(b":") for line in head.split(b"\r\n")[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+def _fields(stream: BinaryIO) -> dict[bytes, bytes]:
+    """Header fields by lower-case name, up to the blank line; the first line is left out."""
+    fields = {}
+    while line := stream.readline().rstrip(b"\r\n"):
+        name, _, value = line.partition(b":")
+        fields[name.strip().lower()] = value.strip()
+    return fields
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[bytes, bytes], dict[bytes, bytes], bytes]]:
-    """Each record's header fields, its HTTP header fields and its payload.
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[bytes, bytes], dict[bytes, bytes], bytes]]:
+    """Each record's header fields, its HTTP header fields and its payload, one record in memory at a time.
 
     Records are delimited by their stated lengths, so a payload may hold anything.
     """
-    at, view = 0, memoryview(archive)
-    while (end := archive.find(b"\r\n\r\n", at)) >= 0:
-        fields = _fields(archive[at:end])
-        start = end + 4
-        stop = start + int(fields[b"content-length"])
-        body = archive.find(b"\r\n\r\n", start, stop) + 4
-        yield fields, _fields(archive[start : body - 4]), bytes(view[body:stop])
-        at = stop + len(RECORD_END)
+    while archive.readline():
+        fields = _fields(archive)
+        block = io.BytesIO(archive.read(int(fields[b"content-length"])))
+        block.readline()
+        yield fields, _fields(block), block.read()
+        archive.read(len(RECORD_END))
 
 
 def _page(name: bytes | None) -> int | None:
@@ -113,13 +126,15 @@ def _page(name: bytes | None) -> int | None:
     return int(number) if number else None
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payloads: bool = True, batch_bytes: int = 8 << 20) -> DataFrame:
     """Read archives back: one row per record, with the length and digest of the full payload.
 
     Columns: ``page_id, url, payload_bytes, payload_digest, record_type,
     refers_to, payload``. The digest of a response is computed from what was
     read; a revisit has no payload (NULL) and gives the length and digest that
-    its headers state.
+    its headers state. Without ``payloads`` that column is NULL throughout.
+    Archives are unpacked as a stream, and rows are passed on after
+    ``batch_bytes`` of payload.
     """
     schema = pa.schema(
         [
@@ -133,26 +148,34 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         ]
     )
 
-    def rows(archive: bytes) -> Iterator[tuple]:
-        for fields, http, payload in parse_records(archive):
-            kind = fields[b"warc-type"].decode()
-            if kind == "response":
-                length, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest())
-            else:
-                length, payload = int(http[b"content-length"]), None
-                digest = fields[b"warc-payload-digest"].removeprefix(b"sha1:")
-            url = fields[b"warc-target-uri"].decode(errors="replace")
-            refers = _page(fields.get(b"warc-refers-to"))
-            yield _page(fields[b"warc-record-id"]), url, length, digest.decode(), kind, refers, payload
+    def row(fields: dict[bytes, bytes], http: dict[bytes, bytes], payload: bytes) -> tuple:
+        kind = fields[b"warc-type"].decode()
+        if kind == "response":
+            length, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest())
+        else:
+            length, digest = int(http[b"content-length"]), fields[b"warc-payload-digest"].removeprefix(b"sha1:")
+        url = fields[b"warc-target-uri"].decode(errors="replace")
+        refers = _page(fields.get(b"warc-refers-to"))
+        content = payload if payloads and kind == "response" else None
+        return _page(fields[b"warc-record-id"]), url, length, digest.decode(), kind, refers, content
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema)], schema=schema)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["content"]:
-                content = archive.as_py()
-                found = list(rows(gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content))
-                for i in range(0, len(found), 1000):
-                    columns = zip(*found[i : i + 1000], strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                content = io.BytesIO(archive.as_py())
+                packed = content.getbuffer()[:2] == b"\x1f\x8b"
+                rows, size = [], 0
+                for record in parse_records(gzip.open(content) if packed else content):
+                    rows.append(row(*record))
+                    size += len(rows[-1][-1] or b"")
+                    if size >= batch_bytes or len(rows) == 1000:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield batch_of(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.llm.license_texts import NOTICES, PHRASES
+from loadcurve.llm.license_texts import NOTICES, PHRASES, passages
 
 # Bytes to lower-cased word characters; all others end a word. UTF-8 bytes of non-ASCII text are word characters.
 _FOLD = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
@@ -71,7 +72,9 @@ class LicenseScanner:
                     self.states[last].ends.add((number, place))
         by_length = sorted(range(1, len(self.states)), key=lambda s: -self.states[s].length)
         for s in by_length:
-            self.states[self.states[s].link].ends |= self.states[s].ends if self.states[s].link else set()
+            # Shorter runs never join a chain, and common ones would have very many ends.
+            if self.states[self.states[s].link].length >= min_run:
+                self.states[self.states[s].link].ends |= self.states[s].ends
         home = {}
         for number, words in enumerate(phrase_words):
             at = 0
@@ -196,18 +199,26 @@ class LicenseScanner:
         return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
 
 
+@cache
+def full_scanner() -> LicenseScanner:
+    """A scanner for all known notices and full texts, built once in each worker process."""
+    return LicenseScanner(notices=[*NOTICES, *passages()])
+
+
 def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:
     """``doc_id, n_words, places, spans`` for every row of ``documents`` (``doc_id, text``).
 
     ``places`` lists each phrase found (``label, first``), ``spans`` each covered
     template (``label, first, last, share``); words count from 0. A NULL text is
-    an empty one. Both lists are empty when nothing is found.
+    an empty one. Both lists are empty when nothing is found. A full licence
+    text gives a span for each of its passages. ``scanner`` defaults to
+    ``full_scanner``.
     """
-    finder = scanner or LicenseScanner()
     place = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64())]))
     span = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("share", pa.float64())]))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = scanner or full_scanner()
         for batch in batches:
             found = [finder.scan(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(

@@ -1,4 +1,16 @@
-"""Wording of common licence notices, by SPDX identifier."""
+"""Wording of common licences and their notices, by SPDX identifier."""
+
+import re
+from collections.abc import Iterator
+from importlib import resources
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met"""
+_BSD_CLAUSES = f"""{_BSD}:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_ENDORSE = "used to endorse or promote products derived from this software without specific prior written permission"
 
 # Phrases that name a licence wherever their words stand together.
 PHRASES = {
@@ -70,10 +82,27 @@ NOTICES = [
         "affero general",
         "3",
     ),
+    # All BSD licences open alike, so the opening alone names the family only.
+    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD_CLAUSES),
     (
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+        f"{_BSD_CLAUSES} 3. Neither the name of the copyright holder nor the names of its contributors may be {_ENDORSE}",
+        "endorse or promote products",
+    ),
+    ("BSD-3-Clause", f"{_BSD_CLAUSES} 3. The name of the author may not be {_ENDORSE}", "endorse or promote products"),
+    (
+        "BSD-4-Clause",
+        f"{_BSD_CLAUSES} 3. All advertising materials mentioning features or use of this software must display the following "
+        f"acknowledgement: This product includes software developed by the organization. "
+        f"4. Neither the name of the copyright holder nor the names of its contributors may be {_ENDORSE}",
+        "advertising materials mentioning features",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "provided that",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla", "2"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0", "by 4"),
@@ -88,3 +117,24 @@ NOTICES = [
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+
+
+def passages(min_words: int = 20) -> Iterator[tuple[str, str]]:
+    """Licence and text of every passage of the full licence texts in ``licenses/``, which are named by identifier.
+
+    A passage is a paragraph; one of fewer than ``min_words`` words goes with the
+    next. What follows the terms, such as advice on their use, is left out, and
+    so are passages that several licences share word for word.
+    """
+    found: dict[str, set[tuple[str, str]]] = {}
+    for file in sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+        terms = re.split(r"END OF TERMS AND CONDITIONS|^Exhibit A", file.read_text(encoding="utf-8"), flags=re.MULTILINE)[0]
+        passage = ""
+        for paragraph in re.split(r"\n\s*\n", terms):
+            passage = f"{passage} {paragraph}"
+            if len(passage.split()) >= min_words:
+                found.setdefault(" ".join(re.findall(r"\w+", passage.lower())), set()).add((file.name.removesuffix(".txt"), passage))
+                passage = ""
+    for same in found.values():
+        if len({label for label, _ in same}) == 1:
+            yield min(same)

@@ -23,6 +23,7 @@ from loadcurve.llm import (
     html_text,
     language_id,
     license_scan,
+    license_texts,
     line_dedup,
     simhash,
     toxicity,
@@ -146,7 +147,7 @@ def test_licence_phrases_and_changed_notices():
         count, places, _ = scanner.scan(text.encode())
         assert count == len(words) and sorted(places) == expected
     changed = b"x Redistribution and use in source and binary forms, with or without any modification, are permitted provided that the following conditions are met"
-    assert [s[:3] for s in scanner.scan(changed)[2]] == [("BSD-3-Clause", 1, 22)]
+    assert [s[:3] for s in scanner.scan(changed)[2]] == [("BSD", 1, 22)]
     assert scanner.scan(None) == (0, [], [])
 
 
@@ -173,6 +174,28 @@ def test_licence_notices_of_close_relatives():
     assert labels("This Source Code Form is subject to the terms of the Mozilla Public License, v2.0") == ["MPL-2.0"]
 
 
+def test_full_licence_texts_and_their_clauses():
+    scanner = license_scan.full_scanner()
+    found = lambda text: scanner.scan(text.encode())[2]
+    rng = random.Random(8)
+    for label, passage in license_texts.passages():
+        before, after = ([rng.choice(["lorem", "ipsum", "dolor"]) for _ in range(rng.randrange(1, 40))] for _ in range(2))
+        size = len(ascii_words(passage))
+        got = found(" ".join([*before, passage, *after]))
+        assert (label, len(before), len(before) + size - 1) in [s[:3] for s in got], passage
+    clauses = {label: text for label, text, *_ in license_texts.NOTICES if label.startswith("BSD")}
+    for label, text in clauses.items():
+        assert [s[0] for s in found(f"Copyright (c) 2020 Somebody. {text}. THIS SOFTWARE IS PROVIDED AS IS")] == [label]
+
+
+def test_licence_rows_of_odd_texts(spark):
+    text = "x licensed under the Apache License, Version 2.0 " * 3
+    got = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, [text, "word " * 100_000])).collect()}
+    assert [(p.label, p.first) for p in got[0].places] == [("apache", 4), ("apache", 13), ("apache", 22)]
+    assert [(s.label, s.first, s["last"]) for s in got[0].spans] == [("Apache-2.0", i, i + 7) for i in (1, 10, 19)]
+    assert [(got[i].n_words, got[i].places, got[i].spans) for i in (1, 2, 3)] == [(100_000, [], []), (0, [], []), (0, [], [])]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_chunked_encoding_equals_the_library(name):
     if "TOKENIZER_DIR" not in os.environ:

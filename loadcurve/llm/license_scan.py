@@ -189,13 +189,23 @@ class LicenseScanner:
         for template, chains in open_chains.items():
             for chain in chains:
                 finish(template, chain)
+        matched = [{i for start, end in chain.runs for i in range(start, end + 1)} for *_, chain in covered]
+        support: dict[str, set[int]] = {}
+        for (_, _, template, _), words_found in zip(covered, matched):
+            support.setdefault(self.notices[template][0], set()).update(words_found)
+        ranked, alike = [], {}
+        for (size, share, template, chain), words_found in zip(covered, matched):
+            label = self.notices[template][0]
+            place = (-len(support[label]), -size, -share, chain.runs[0][0], chain.end)
+            ranked.append((place, template, label, words_found))
+            alike.setdefault(place, set()).add(label)
         spans = []
         taken: set[int] = set()
-        for _, share, template, chain in sorted(covered, key=lambda c: (-c[0], -c[1], c[3].runs[0], c[2])):
-            matched = {i for start, end in chain.runs for i in range(start, end + 1)}
-            if 2 * len(matched & taken) <= len(matched):
-                taken |= matched
-                spans.append((self.notices[template][0], chain.runs[0][0], chain.end, share))
+        for place, _, label, words_found in sorted(ranked, key=lambda c: c[:2]):
+            if 2 * len(words_found & taken) <= len(words_found):
+                taken |= words_found
+                if len(alike[place]) == 1:
+                    spans.append((label, place[3], place[4], -place[2]))
         return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
 
 

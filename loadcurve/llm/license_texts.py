@@ -123,18 +123,14 @@ def passages(min_words: int = 20) -> Iterator[tuple[str, str]]:
     """Licence and text of every passage of the full licence texts in ``licenses/``, which are named by identifier.
 
     A passage is a paragraph; one of fewer than ``min_words`` words goes with the
-    next. What follows the terms, such as advice on their use, is left out, and
-    so are passages that several licences share word for word.
+    next. What follows the terms, such as advice on their use, is left out.
     """
-    found: dict[str, set[tuple[str, str]]] = {}
     for file in sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
-        terms = re.split(r"END OF TERMS AND CONDITIONS|^Exhibit A", file.read_text(encoding="utf-8"), flags=re.MULTILINE)[0]
+        text = file.read_text(encoding="utf-8")
+        terms = re.split(r"END OF TERMS AND CONDITIONS|^ADDENDUM|^(?i:exhibit) A", text, flags=re.MULTILINE)[0]
         passage = ""
         for paragraph in re.split(r"\n\s*\n", terms):
             passage = f"{passage} {paragraph}"
             if len(passage.split()) >= min_words:
-                found.setdefault(" ".join(re.findall(r"\w+", passage.lower())), set()).add((file.name.removesuffix(".txt"), passage))
+                yield file.name.removesuffix(".txt"), passage
                 passage = ""
-    for same in found.values():
-        if len({label for label, _ in same}) == 1:
-            yield min(same)

@@ -178,11 +178,17 @@ def test_full_licence_texts_and_their_clauses():
     scanner = license_scan.full_scanner()
     found = lambda text: scanner.scan(text.encode())[2]
     rng = random.Random(8)
+    texts, owners = {}, {}
     for label, passage in license_texts.passages():
+        texts.setdefault(label, []).append(passage)
+        owners.setdefault(tuple(ascii_words(passage)), set()).add(label)
+    for words, labels in owners.items():
         before, after = ([rng.choice(["lorem", "ipsum", "dolor"]) for _ in range(rng.randrange(1, 40))] for _ in range(2))
-        size = len(ascii_words(passage))
-        got = found(" ".join([*before, passage, *after]))
-        assert (label, len(before), len(before) + size - 1) in [s[:3] for s in got], passage
+        got = [s[:3] for s in found(" ".join([*before, *words, *after]))]
+        # A passage that licences share tells nothing alone.
+        assert got == [(label, len(before), len(before) + len(words) - 1) for label in labels if len(labels) == 1]
+    for label, parts in texts.items():
+        assert {s[0] for s in found(" ".join(parts))} == {label}
     clauses = {label: text for label, text, *_ in license_texts.NOTICES if label.startswith("BSD")}
     for label, text in clauses.items():
         assert [s[0] for s in found(f"Copyright (c) 2020 Somebody. {text}. THIS SOFTWARE IS PROVIDED AS IS")] == [label]

@@ -47,7 +47,8 @@ def monthly_load_verdicts(frame: DataFrame) -> DataFrame:
 def applied_monthly_files(frame: DataFrame) -> DataFrame:
     """Per (area, month): the loadable file with the latest (modified_at, path)."""
     ok = monthly_load_verdicts(frame).where(F.col("load_reason").isNull())
-    scoped = ok.withColumn("_scope", month_start(F.col("lines_out")[0]["ts"]))
+    # Refused files without lines may still meet this expression, as filters change places.
+    scoped = ok.withColumn("_scope", month_start(F.try_element_at("lines_out", F.lit(1))["ts"]))
     latest = scoped.groupBy("area_id", "_scope").agg(F.max(F.struct("modified_at", "path")).alias("_w"))
     return scoped.join(
         latest.select("area_id", "_scope", F.col("_w.path").alias("path")), ["area_id", "_scope", "path"], "left_semi"

@@ -27,7 +27,7 @@ def tables(spark, root, files):
     return str(root)
 
 
-@pytest.mark.parametrize("job", [file_loads.curtailment_by_hour])
+@pytest.mark.parametrize("job", [file_loads.curtailment_by_hour, file_loads.curtailment_share])
 def test_file_that_ends_after_its_header(spark, tmp_path, job):
     text = [",".join(line) for line in (["banner"], HEADER, *LINES)]
     whole, ended = (f"{'\r\n'.join(lines)}\r\n".encode("cp932") for lines in (text, text[:2]))

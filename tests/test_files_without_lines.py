@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from loadcurve.operators import monthly_files
-from loadcurve.plans import file_loads, monthly_archive
+from loadcurve.plans import file_loads, monthly_archive, nightly
 from loadcurve.sources.tables import DEMAND_COLUMNS
 from tests.conftest import assert_same_rows, rows_of_spark
 from tests.test_planted_faults import landed_rows
@@ -27,7 +27,7 @@ def tables(spark, root, files):
     return str(root)
 
 
-@pytest.mark.parametrize("job", [file_loads.curtailment_by_hour, file_loads.curtailment_share, monthly_archive.generation_mix])
+@pytest.mark.parametrize("job", [file_loads.curtailment_by_hour, file_loads.curtailment_share, monthly_archive.generation_mix, nightly.store_file_audit])
 def test_file_that_ends_after_its_header(spark, tmp_path, job):
     text = [",".join(line) for line in (["banner"], HEADER, *LINES)]
     whole, ended = (f"{'\r\n'.join(lines)}\r\n".encode("cp932") for lines in (text, text[:2]))

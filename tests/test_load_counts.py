@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from loadcurve.operators.exports import write_day_documents
 from loadcurve.plans import batch_loads, file_loads, table_checks
 from tests import brute_force as BF
 from tests.conftest import assert_same_rows, compare_with_sql, rows_of_spark
@@ -76,3 +80,25 @@ def test_written_day_documents_are_those_returned(spark, folder, tmp_path):
     docs = file_loads.day_json_export(spark, folder, str(tmp_path / "out"))
     written = [r.value for r in spark.read.option("recursiveFileLookup", "true").text(str(tmp_path / "out")).collect()]
     assert sorted(written) == sorted(r[-1] for r in docs.collect()) and all(json.loads(line) for line in written)
+
+
+def test_day_documents_are_single_files_that_a_new_export_replaces(spark, tmp_path):
+    rows = [(area, dt.date(2025, 4, day), f"{area} {day}") for area, day in (("a/b", 1), ("a/b", 2), (None, 1))]
+    docs = spark.createDataFrame(rows, "area string, day date, doc string")
+    out = tmp_path / "out"
+    write_day_documents(docs, str(out), ["area"])
+    files = sorted(str(p.relative_to(out)) for p in out.rglob("*") if p.is_file())
+    # Neither checksums nor drafts stay beside the documents.
+    assert files == [
+        "area=__HIVE_DEFAULT_PARTITION__/day=2025-04-01/part-00000.txt",
+        "area=a%2Fb/day=2025-04-01/part-00000.txt",
+        "area=a%2Fb/day=2025-04-02/part-00000.txt",
+    ]
+
+    def written():
+        return sorted((r.doc, r.area, r.day) for r in spark.read.text(str(out)).withColumnRenamed("value", "doc").collect())
+
+    assert written() == sorted((doc, area, day) for area, day, doc in rows)
+    changed = docs.where("area is not null and day = '2025-04-02'").withColumn("doc", F.lit("new"))
+    write_day_documents(changed, str(out), ["area"])
+    assert [d for d, *_ in written()] == ["None 1", "a/b 1", "new"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadcurve.plans import correlations, demand_reports, file_checks
+from loadcurve.plans import correlations, demand_reports, file_checks, table_checks
 from tests.conftest import data_folder
 
 
@@ -49,3 +49,9 @@ def test_day_filter_reaches_the_scan(spark):
 def test_header_jobs_parse_no_data_line(spark, job):
     assert "make_timestamp" in plan_of(file_checks.daily_file_verdict(spark, data_folder("odd")))
     assert "make_timestamp" not in plan_of(job(spark, data_folder("odd")))
+
+
+def test_batch_scopes_are_counted_without_sorting_readings(spark):
+    plan = plan_of(table_checks.batch_scope_check(spark, data_folder("odd")))
+    before_shuffle = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle and "Expand" not in before_shuffle, plan

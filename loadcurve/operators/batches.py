@@ -80,6 +80,15 @@ def outside_scopes(target: DataFrame, kept: DataFrame, source: str, grain: str)
     return rows.join(replaced, ["area_id", "_scope", "source"], "left_anti").select(*DEMAND_COLUMNS)
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Distinct stored rows, which a period brings together first.
+
+    Copies are rare. A plain ``distinct`` would gather nearly all rows of a file
+    in the memory of the task that reads it, before they are exchanged.
+    """
+    return rows.repartition("area_id", "ts").distinct()
+
+
 def replace_scopes(target: DataFrame, rows: DataFrame, source: str, grain: str) -> tuple[DataFrame, DataFrame]:
     """Replace whole (area, grain) scopes of one track with the latest batch that keeps to one scope.
 
@@ -88,7 +97,7 @@ def replace_scopes(target: DataFrame, rows: DataFrame, source: str, grain: str)
     to each).
     """
     new_rows, kept = newest_publications(rows, source, grain)
-    return outside_scopes(target, kept, source, grain).distinct().unionByName(new_rows), kept
+    return without_copies(outside_scopes(target, kept, source, grain)).unionByName(new_rows), kept
 
 
 def scope_counts(target: DataFrame, batches: DataFrame, kept: DataFrame, source: str, grain: str) -> DataFrame:
@@ -129,7 +138,7 @@ def latest_rows(incoming: DataFrame, key: Sequence[str] = ("area_id", "ts", "sou
 def upsert_rows(target: DataFrame, incoming: DataFrame, key: Sequence[str] = ("area_id", "ts", "source")) -> DataFrame:
     """Insert or update by key, never deleting; the latest incoming row wins whole."""
     untouched = target.select(*DEMAND_COLUMNS).join(incoming.select(*key), list(key), "left_anti").select(*DEMAND_COLUMNS)
-    return untouched.distinct().unionByName(latest_rows(incoming, key))
+    return without_copies(untouched).unionByName(latest_rows(incoming, key))
 
 
 def upsert_counts(target: DataFrame, incoming: DataFrame, key: Sequence[str] = ("area_id", "ts", "source")) -> DataFrame:

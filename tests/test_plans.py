@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadcurve.plans import correlations, demand_reports, file_checks, table_checks
+from loadcurve.plans import correlations, demand_reports, file_checks, file_loads, table_checks
 from tests.conftest import data_folder
 
 
@@ -55,3 +55,9 @@ def test_batch_scopes_are_counted_without_sorting_readings(spark):
     plan = plan_of(table_checks.batch_scope_check(spark, data_folder("odd")))
     before_shuffle = plan.rpartition("Exchange")[2]
     assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle and "Expand" not in before_shuffle, plan
+
+
+def test_upsert_gathers_no_stored_rows_before_the_shuffle(spark):
+    plan = plan_of(file_loads.daily_capture_upsert(spark, data_folder("odd")))
+    stored = next(part for part in plan.split("Exchange") if "demand_store.parquet" in part)
+    assert "Aggregate" not in stored, plan

@@ -24,13 +24,15 @@ class Words:
 
     ``text``: the text each word stands in; ``kind``: its row among the distinct
     words; ``features`` and ``first``: the table rows of each distinct word, from
-    ``first[k]`` up to ``first[k + 1]``.
+    ``first[k]`` up to ``first[k + 1]``. ``hashes`` tells distinct words apart, in
+    ascending order.
     """
 
     text: np.ndarray
     kind: np.ndarray
     features: np.ndarray
     first: np.ndarray
+    hashes: np.ndarray
 
     def sums(self, table: np.ndarray) -> np.ndarray:
         """Per distinct word, the sum of its rows of ``table``."""
@@ -82,7 +84,7 @@ def words(texts: list[str | None], bits: int, sizes: tuple[int, ...] = (3, 4, 5)
         running = np.zeros(len(points) + 1, np.uint64)
         np.cumsum((points.astype(np.uint64) + np.uint64(1)) * up[: len(points)], out=running[1:])
         whole = (running[stop] - running[start]) * down[start]
-        _, one, kind = np.unique(whole, return_index=True, return_inverse=True)
+        hashes, one, kind = np.unique(whole, return_index=True, return_inverse=True)
         start, stop = start[one], stop[one]
         shift = np.uint64(64 - bits)
         length = stop - start
@@ -98,7 +100,28 @@ def words(texts: list[str | None], bits: int, sizes: tuple[int, ...] = (3, 4, 5)
     owner = np.concatenate(owner)
     order = np.argsort(owner, kind="stable")
     first = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(one)))]).astype(np.int64)
-    return Words(text, kind, np.concatenate(found)[order].astype(np.int64), first)
+    return Words(text, kind, np.concatenate(found)[order].astype(np.int64), first, hashes)
+
+
+def words_by_block(texts: list[str | None], bits: int) -> Words:
+    """What ``words`` returns for all ``texts``, found block by block so that the memory for it stays small."""
+    parts = [(a, words(texts[a:b], bits)) for a, b in blocks(texts)]
+    if not parts:
+        return words(texts, bits)
+    hashes, one, kind = np.unique(np.concatenate([w.hashes for _, w in parts]), return_index=True, return_inverse=True)
+    kinds = np.cumsum([0, *[len(w.hashes) for _, w in parts]])
+    rows = np.cumsum([0, *[len(w.features) for _, w in parts]])
+    counts = np.concatenate([w.counts() for _, w in parts])[one]
+    begin = np.concatenate([w.first[:-1] + row for row, (_, w) in zip(rows, parts)])[one]
+    first = np.concatenate([[0], np.cumsum(counts)])
+    taken = np.arange(first[-1]) + np.repeat(begin - first[:-1], counts)
+    return Words(
+        np.concatenate([w.text + a for a, w in parts]),
+        np.concatenate([kind[w.kind + k] for k, (_, w) in zip(kinds, parts)]),
+        np.concatenate([w.features for _, w in parts])[taken],
+        first,
+        hashes,
+    )
 
 
 def blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:

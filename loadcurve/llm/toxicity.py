@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.llm.subwords import Words, blocks, words
+from loadcurve.llm.subwords import Words, blocks, words, words_by_block
 
 BITS = 17
 
@@ -53,7 +53,7 @@ def _passage_logits(word_logits: np.ndarray, text: np.ndarray, passage: int) ->
 def train(texts: list[str], toxic: np.ndarray, passage: int = 4, width: int = 4, steps: int = 120, rate: float = 300.0, decay: float = 5e-3, limit: float = 1.0, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax by gradient steps with momentum, each of bounded length; ``toxic`` holds 0 or 1 for each text."""
     random = np.random.default_rng(seed)
-    found = words(texts, BITS)
+    found = words_by_block(texts, BITS)
     toxic = np.asarray(toxic, float)
     if not len(found.text) or not 0 < toxic.sum() < len(toxic):
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)

@@ -26,6 +26,7 @@ from loadcurve.llm import (
     license_texts,
     line_dedup,
     simhash,
+    subwords,
     toxicity,
     vector_search,
     warc,
@@ -332,3 +333,18 @@ def test_vector_search_equals_brute_force(spark):
             expected |= {(q, n + 1): (int(i), int(scores[i])) for n, i in enumerate(best)}
         assert got == expected
     assert vector_search.top_inner_products(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_found_by_block_equal_those_of_one_call_in_less_memory():
+    texts = [None, "", "...", *[f"word{i % 977} other {i} Straße" * 40 for i in range(3000)]]
+    peaks, found = [], []
+    for find in (subwords.words, subwords.words_by_block):
+        subwords._powers.cache_clear()
+        tracemalloc.start()
+        found.append(vars(find(texts, 17)))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert all(np.array_equal(found[0][name], found[1][name]) for name in found[0])
+    assert peaks[1] < peaks[0] / 2
+    for few in ([], [None, "?"]):
+        assert all(np.array_equal(x, y) for x, y in zip(vars(subwords.words(few, 17)).values(), vars(subwords.words_by_block(few, 17)).values()))

@@ -64,7 +64,7 @@ def newest_publications(
     those that spread over several scopes. The choice of batches is made once,
     for all that is derived from it.
     """
-    published = publications(rows, grain)
+    published = materialize(publications(rows, grain))
     accepted = published.join(multi_scope_batches(published) if refused is None else refused, "batch_id", "left_anti")
     newest = accepted.groupBy("area_id", "_scope").agg(F.max(landing_order()).alias("_win"))
     kept = materialize(newest.select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id")))

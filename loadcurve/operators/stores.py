@@ -5,21 +5,28 @@ new rows, merged with what is stored, are written to a staging folder; then the
 staged area-months replace the stored ones. A load that stopped is run again
 under its name: it goes on from a complete staging folder, and a load that was
 finished changes nothing. Only one load may write to a store at a time.
+
+The table has one folder a month, in which many areas share a file, as an area
+has few rows a month. Files are only added: each write has a version, and
+``scopes`` lists the area-months that it holds. An area-month consists of the
+rows of its newest listed version. ``create_store`` on the rows of
+``read_store`` makes a table without the replaced rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.operators.writers import MONTH_COLUMN, month_key
-from loadcurve.session import prepare
+from loadcurve.session import prepare, stored
 from loadcurve.sources.tables import DEMAND_COLUMNS
 
-_TYPES = {"area_id": "bigint", "ts": "timestamp_ntz", "source": "string"}
+_TYPES = {"area_id": "bigint", "ts": "timestamp_ntz", "source": "string", "version": "bigint"}
 
 
 def _read(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -28,19 +35,44 @@ def _read(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     return spark.read.schema(f"{schema}, {MONTH_COLUMN} string").parquet(path)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    """Replace the area-months that ``rows`` holds; others keep their files."""
-    keyed = rows.withColumn(MONTH_COLUMN, month_key("ts"))
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a month together, in as many tasks as their size asks for."""
+    return rows.withColumn(MONTH_COLUMN, month_key("ts")).hint("rebalance", MONTH_COLUMN)
+
+
+def _write(rows: DataFrame, path: str, mode: str) -> None:
     (
-        keyed.hint("rebalance", "area_id", MONTH_COLUMN)
-        .sortWithinPartitions("area_id", MONTH_COLUMN, "ts")
-        .write.mode("overwrite")
+        rows.sortWithinPartitions(MONTH_COLUMN, "area_id", "ts")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("area_id", MONTH_COLUMN)
+        .partitionBy(MONTH_COLUMN)
         .parquet(path)
     )
 
 
+def _scopes(spark: SparkSession, path: str) -> DataFrame:
+    """The area-months that each version holds."""
+    return spark.read.schema(f"area_id bigint, {MONTH_COLUMN} string, version bigint").parquet(f"{path}/scopes")
+
+
+def _current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The rows that count, with their month."""
+    newest = _scopes(spark, path).groupBy("area_id", MONTH_COLUMN).agg(F.max("version").alias("version"))
+    rows = _read(spark, f"{path}/table", [*columns, "version"])
+    return rows.join(newest, ["area_id", MONTH_COLUMN, "version"], "left_semi").select(*columns, MONTH_COLUMN)
+
+
+def _add(rows: DataFrame, path: str) -> None:
+    """Add ``rows``, which have their month, as the newest version of all area-months that they hold."""
+    spark = rows.sparkSession
+    last = _scopes(spark, path).agg(F.max("version")).first()[0] if _reached(spark, f"{path}/scopes") else None
+    # The lower half is random, so that rows of a write that stopped before it was listed never count.
+    version = F.lit((((last or 0) >> 32) + 1 << 32) + random.getrandbits(32))
+    _write(rows.withColumn("version", version), f"{path}/table", "append")
+    written = _read(spark, f"{path}/table", ["area_id", "version"]).where(F.col("version") == version)
+    written.select("area_id", MONTH_COLUMN, "version").distinct().write.mode("append").parquet(f"{path}/scopes")
+
+
 def _reached(spark: SparkSession, mark: str) -> bool:
     name = spark._jvm.org.apache.hadoop.fs.Path(mark)
     return name.getFileSystem(spark._jsc.hadoopConfiguration()).exists(name)
@@ -55,7 +87,7 @@ def _reach(spark: SparkSession, mark: str) -> None:
 def create_store(rows: DataFrame, path: str) -> None:
     """Start a store at the new folder ``path`` with the distinct ``rows`` of a demand or weather table."""
     prepare(rows.sparkSession)
-    _write(rows.distinct(), f"{path}/table")
+    _add(_by_month(rows.distinct()), path)
 
 
 def read_store(
@@ -67,7 +99,7 @@ def read_store(
 ) -> DataFrame:
     """The stored rows from ``start`` until before ``end``; the files of other months are not read."""
     prepare(spark)
-    rows = _read(spark, f"{path}/table", columns)
+    rows = _current(spark, path, columns)
     if start is not None:
         rows = rows.where((F.col(MONTH_COLUMN) >= f"{start:%Y-%m}") & (F.col("ts") >= F.lit(start).cast("timestamp_ntz")))
     if end is not None:
@@ -78,14 +110,11 @@ def read_store(
 def _stage(
     spark: SparkSession, path: str, columns: Sequence[str], staged: str, touched: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> None:
-    # The driver knows every area-month that a write touches in any case, as each is a folder.
-    months: dict[str, list[int]] = {}
-    for row in touched.select("area_id", month_key("ts").alias("month")).distinct().toLocalIterator():
-        months.setdefault(row.month, []).append(row.area_id)
-    inside = F.lit(False)
-    for month, areas in months.items():
-        inside = inside | ((F.col(MONTH_COLUMN) == month) & F.col("area_id").isin(areas))
-    _write(merge(_read(spark, f"{path}/table", columns).where(inside).select(*columns)), staged)
+    scopes = stored(touched.select("area_id", month_key("ts").alias(MONTH_COLUMN)).distinct(), "touched")
+    months = [row[0] for row in scopes.select(MONTH_COLUMN).distinct().collect()]
+    inside = _current(spark, path, columns).where(F.col(MONTH_COLUMN).isin(months))
+    rows = inside.join(scopes, ["area_id", MONTH_COLUMN], "left_semi").select(*columns)
+    _write(_by_month(merge(rows)), staged, "overwrite")
 
 
 def apply_load(
@@ -114,4 +143,4 @@ def apply_load(
 
 
 def _publish(spark: SparkSession, path: str, columns: Sequence[str], staged: str) -> None:
-    _write(_read(spark, staged, columns).select(*columns), f"{path}/table")
+    _add(_read(spark, staged, columns), path)

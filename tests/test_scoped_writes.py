@@ -79,3 +79,46 @@ def test_reports_of_one_day_read_its_month_alone(spark, tmp_path):
         filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
         assert any("month#" in f and ">= 2026-07" in f for f in filters), plan
         assert_same_rows(rows_of_spark(stored), rows_of_spark(plain))
+
+
+@pytest.mark.parametrize("load", [batch_loads.replace_month])
+def test_areas_share_files_and_a_load_writes_only_its_own(spark, tmp_path, load):
+    # Made up for the test: one reading each of 60 areas, and new ones of 40 areas.
+    reading = ["id AS area_id", "timestamp_ntz'2026-07-01' AS ts", "'monthly' AS source"]
+    reading += ["1D AS solar_mw", "1D AS wind_mw", "2D AS wind_solar_mw", "9D AS supply_total_mw"]
+    batch = ["id AS batch_id", "concat('made-up-', id) AS path", "timestamp_ntz'2026-08-01' AS modified_at", "3L AS line_no"]
+    old, new = spark.range(60).selectExpr(*reading, "5D AS demand_mw"), spark.range(40).selectExpr(*reading, *batch, "7D AS demand_mw")
+    old.write.parquet(f"{tmp_path}/demand_store.parquet")
+    new.write.parquet(f"{tmp_path}/demand_batches.parquet")
+    store, table = f"{tmp_path}/store", tmp_path / "store" / "table"
+    stores.create_store(old, store)
+    first = set(table.rglob("*.parquet"))
+    demand = {row.area_id: row.demand_mw for row in load(spark, str(tmp_path), store, "first").collect()}
+    assert demand == {area: 7 if area < 40 else 5 for area in range(60)}
+    added = set(table.rglob("*.parquet")) - first
+    assert first <= set(table.rglob("*.parquet")) and 0 < len(first) <= 8 and 0 < len(added) <= 8
+    assert {row.area_id for row in spark.read.parquet(*map(str, added)).collect()} == set(range(40))
+
+
+def test_a_write_that_stopped_before_it_was_listed_never_counts(spark, tmp_path, monkeypatch):
+    rows = read_table(spark, data_folder("odd"), "demand_store").select(*DEMAND_COLUMNS)
+    stores.create_store(rows, str(tmp_path))
+    expected = rows_of_spark(stores.read_store(spark, str(tmp_path)))
+    write = stores._write
+
+    def stopped(rows, path, mode):
+        write(rows, path, mode)
+        if path.endswith("/table"):
+            raise RuntimeError
+
+    def load():
+        stores.apply_load(spark, str(tmp_path), "first", rows, lambda stored: stored.withColumn("demand_mw", F.lit(1.0)))
+
+    monkeypatch.setattr(stores, "_write", stopped)
+    with pytest.raises(RuntimeError):
+        load()
+    assert_same_rows(rows_of_spark(stores.read_store(spark, str(tmp_path))), expected)
+    monkeypatch.undo()
+    load()
+    loaded = stores.read_store(spark, str(tmp_path))
+    assert loaded.count() == loaded.where("demand_mw = 1").count() == len(expected)

@@ -81,7 +81,12 @@ def test_reports_of_one_day_read_its_month_alone(spark, tmp_path):
         assert_same_rows(rows_of_spark(stored), rows_of_spark(plain))
 
 
-@pytest.mark.parametrize("load", [batch_loads.replace_month, batch_loads.batch_log_apply])
+def merge_demand(spark, folder, store, load):
+    corrections = read_table(spark, folder, "demand_batches").withColumn("carried", F.array(F.lit("demand_mw")))
+    return batch_loads.merge_corrections(spark, folder, corrections, store, load)
+
+
+@pytest.mark.parametrize("load", [batch_loads.replace_month, batch_loads.batch_log_apply, merge_demand])
 def test_areas_share_files_and_a_load_writes_only_its_own(spark, tmp_path, load):
     # Made up for the test: one reading each of 60 areas, and new ones of 40 areas.
     reading = ["id AS area_id", "timestamp_ntz'2026-07-01' AS ts", "'monthly' AS source"]

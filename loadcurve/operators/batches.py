@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions import day_of, month_start
 from loadcurve.operators.precedence import SOURCE_RANKS
-from loadcurve.session import materialize
+from loadcurve.session import materialize, stored
 from loadcurve.sources.tables import DEMAND_COLUMNS, MEASURE_COLUMNS
 
 BATCH_ORDER = ("modified_at", "path", "batch_id")
@@ -67,7 +67,8 @@ def newest_publications(
     published = materialize(publications(rows, grain))
     accepted = published.join(multi_scope_batches(published) if refused is None else refused, "batch_id", "left_anti")
     newest = accepted.groupBy("area_id", "_scope").agg(F.max(landing_order()).alias("_win"))
-    kept = materialize(newest.select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id")))
+    # Stored with a known size, so that a short list of scopes goes to the readings and not the readings to it.
+    kept = stored(newest.select("area_id", "_scope", F.col("_win.batch_id").alias("batch_id")), "scopes")
     scoped = rows.withColumn("_scope", scope_start(grain))
     new_rows = latest_line(scoped.join(kept, ["area_id", "_scope", "batch_id"], "left_semi"), ["area_id", "ts"])
     return new_rows.select("area_id", "ts", F.lit(source).alias("source"), *MEASURE_COLUMNS), kept

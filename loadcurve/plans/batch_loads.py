@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import batches as B
 from loadcurve.plans.stored_loads import load_demand
-from loadcurve.session import materialize
+from loadcurve.session import stored
 from loadcurve.sources.tables import read_table
 
 
@@ -153,7 +153,7 @@ SELECT area_id, ts, 'daily', demand_mw, solar_mw, wind_mw, wind_solar_mw, supply
 def batch_log_apply(spark: SparkSession, folder: str, store: str | None = None, load: str | None = None) -> DataFrame:
     """Apply every incoming batch in landing order: monthly replaces, daily upserts."""
     batches = _batches(spark, folder)
-    verdicts = materialize(B.batch_log_refusals(batches))
+    verdicts = stored(B.batch_log_refusals(batches), "verdicts")
     return load_demand(
         spark,
         folder,

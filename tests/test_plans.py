@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from loadcurve.operators import batches
 from loadcurve.plans import correlations, demand_reports, file_checks, file_loads, table_checks
+from loadcurve.sources.tables import read_table
 from tests.conftest import data_folder
 
 
@@ -61,3 +63,15 @@ def test_upsert_gathers_no_stored_rows_before_the_shuffle(spark):
     plan = plan_of(file_loads.daily_capture_upsert(spark, data_folder("odd")))
     stored = next(part for part in plan.split("Exchange") if "demand_store.parquet" in part)
     assert "Aggregate" not in stored, plan
+
+
+def test_readings_meet_the_newest_batches_without_a_shuffle(spark):
+    monthly = read_table(spark, data_folder("odd"), "demand_batches").where("source = 'monthly'")
+    # Room for the list of batches, but not for the readings that it was made from.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        plan = plan_of(batches.newest_publications(monthly, "monthly", "month")[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert count(plan, "BroadcastHashJoin") == 1 and count(plan, "SortMergeJoin") == 0, plan
